@@ -7,9 +7,9 @@ UTC zone, so results never depend on the session time zone.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_ISO_DATE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
-_DAY_FIRST_DATE = r"^([0-9]{2})/([0-9]{2})/([0-9]{4})$"
-_TIME = r"^([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+_ISO_DATE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})\z"
+_DAY_FIRST_DATE = r"^([0-9]{2})/([0-9]{2})/([0-9]{4})\z"
+_TIME = r"^([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
 
 
 def _time_parts(time: Column):
