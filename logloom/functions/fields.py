@@ -28,3 +28,9 @@ def conform_error(line: Column) -> Column:
 def is_digits(c: Column) -> Column:
     """True when the text is one or more ASCII decimal digits."""
     return c.rlike("^[0-9]+$")
+
+
+def columns_of(df) -> list[Column]:
+    """All columns of df as references, quoted so names holding '.' are
+    read as names, not struct fields."""
+    return [F.col(f"`{c}`") for c in df.columns]

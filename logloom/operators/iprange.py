@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ..functions.address import ipv4_number
+from ..functions.fields import columns_of
 from ..schema import GEO_SOURCE, NETWORK_SOURCE
 
 DEFAULT_BUCKET_BITS = 16
@@ -107,9 +108,12 @@ def range_lookup(
     out_names: Sequence[str],
     bucket_bits: int = DEFAULT_BUCKET_BITS,
     broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
+    match_col: str | None = None,
 ) -> DataFrame:
     """Left-join each row of df to the applying range's attrs, named
-    out_names; rows whose number is NULL or in no range get NULLs."""
+    out_names; rows whose number is NULL or in no range get NULLs.  With
+    match_col, a boolean column of that name tells whether any range held
+    the address (a range may carry only NULL attributes)."""
     seg = elementary_segments(ranges, attrs, order_key, bucket_bits)
     seg = seg.select(
         F.col("bucket").alias(f"{_LK}bucket"),
@@ -127,7 +131,8 @@ def range_lookup(
         & F.col(n).between(F.col(f"{_LK}start"), F.col(f"{_LK}end")),
         "left",
     )
-    return joined.select(*df.columns, *[F.col(f"{_LK}{o}").alias(o) for o in out_names])
+    extra = [F.col(f"{_LK}start").isNotNull().alias(match_col)] if match_col else []
+    return joined.select(*columns_of(df), *[F.col(f"{_LK}{o}").alias(o) for o in out_names], *extra)
 
 
 def geo_enrich(

@@ -7,6 +7,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.fields import columns_of
 from ..functions.query import clean_query, query_value, valid_tokens
 from ..schema import TRACKED_KEYS, key_column
 
@@ -36,7 +37,7 @@ def with_query_values(
     it with two substring_index calls."""
     cleaned = df.withColumn(_CLEAN, clean_query(F.col(query_col)))
     return cleaned.select(
-        *df.columns, *[query_value(F.col(_CLEAN), k).alias(name) for name, k in keys.items()]
+        *columns_of(df), *[query_value(F.col(_CLEAN), k).alias(name) for name, k in keys.items()]
     )
 
 

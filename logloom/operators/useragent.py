@@ -18,6 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from ..functions.fields import columns_of
 from ..schema import BROWSER_COLUMNS, DEVICE_COLUMNS, OS_COLUMNS
 
 # Rule tables above this size are refused rather than inlined.
@@ -134,7 +135,7 @@ def _classify(df: DataFrame, rules: AgentRules, kinds, agent_col: str) -> DataFr
         else:
             structs.append(rules.device_struct(t).alias("_dv"))
             names += [F.col(f"_dv.{c}").alias(c) for c in DEVICE_COLUMNS]
-    return withtext.select(*df.columns, *structs).select(*df.columns, *names)
+    return withtext.select(*columns_of(df), *structs).select(*columns_of(df), *names)
 
 
 def ua_browser(df: DataFrame, rules: AgentRules, agent_col: str = "csUserAgent") -> DataFrame:

@@ -51,11 +51,14 @@ def ua_device(spark: SparkSession, source) -> DataFrame:
     return _agents(spark, source, "device")
 
 
-def enrichment_errors(req: DataFrame, rules: U.AgentRules) -> DataFrame:
+def enrichment_errors(
+    req: DataFrame, rules: U.AgentRules, strict_ip: bool = True, strict_ua: bool = True
+) -> DataFrame:
     """Add `error` under strict checks: an address that is not IPv4 fails
-    first, then an agent no browser rule knows; NULL when both pass."""
-    ip_bad = ipv4_number(F.col("cIp")).isNull()
-    ua_bad = ~U.browser_known(req, rules)
+    first (with strict_ip), then an agent no browser rule knows (with
+    strict_ua); NULL when the checks pass."""
+    ip_bad = ipv4_number(F.col("cIp")).isNull() & F.lit(strict_ip)
+    ua_bad = ~U.browser_known(req, rules) & F.lit(strict_ua)
     error = (
         F.when(ip_bad, F.concat(F.lit("Enrichment failed: [not an IPv4 address: "), F.col("cIp"), F.lit("]")))
         .when(ua_bad, F.concat(F.lit("Enrichment failed: [unknown user agent: "), F.col("csUserAgent"), F.lit("]")))
