@@ -162,15 +162,17 @@ def page_rank(
     spark: SparkSession,
     source,
     damping: float = 0.85,
-    tol: float = 1e-12,
-    max_iter: int = 200,
+    tol: float = 1e-9,
+    max_iter: int = 300,
+    check_every: int = 10,
 ) -> DataFrame:
     """Stationary importance of each site's pages under its page moves.
 
     Power iteration on DataFrames: each step joins scores to normalised edge
     weights, sums contributions per page, and spreads the mass of pages
-    without outgoing moves evenly over the site.  Every step is checkpointed,
-    and iteration stops when the largest change is below tol."""
+    without outgoing moves evenly over the site.  Every check_every steps
+    the scores are checkpointed and iteration stops once the largest change
+    since the last check is below tol."""
     edges = page_transitions(spark, source).select(
         "dcsId", F.col("from_page").alias("src"), F.col("to_page").alias("dst"), F.col("moves").cast("double").alias("w")
     )
@@ -192,35 +194,38 @@ def page_rank(
     )
     score = cut_lineage(nodes.select("dcsId", "page", (F.lit(1.0) / F.col("n")).alias("score")))
     teleport = 1.0 - damping
-    for _ in range(max_iter):
+    site = Window.partitionBy("dcsId")
+    checked = score
+    for step in range(1, max_iter + 1):
         contrib = (
             probs.join(score.withColumnRenamed("page", "src"), ["dcsId", "src"])
             .groupBy("dcsId", F.col("dst").alias("page"))
             .agg(F.sum(F.col("score") * F.col("p")).alias("c"))
         )
-        dangling = (
-            score.join(nodes.where(~F.col("has_out")).select("dcsId", "page"), ["dcsId", "page"])
-            .groupBy("dcsId")
-            .agg(F.sum("score").alias("d"))
-        )
-        new = (
-            nodes.join(contrib, ["dcsId", "page"], "left")
-            .join(dangling, "dcsId", "left")
-            .select(
-                "dcsId", "page",
-                (
-                    F.lit(teleport) / F.col("n")
-                    + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + F.coalesce("d", F.lit(0.0)) / F.col("n"))
-                ).alias("score"),
-            )
+        # Scores sum to 1 per site, and pages with moves pass on all their
+        # score, so the mass held by pages without moves is 1 - sum(c).
+        # Reading it from contrib keeps one reference to the previous
+        # scores per step, so the plan grows linearly between checkpoints.
+        c = F.coalesce("c", F.lit(0.0))
+        score = nodes.join(contrib, ["dcsId", "page"], "left").select(
+            "dcsId", "page",
+            (
+                F.lit(teleport) / F.col("n")
+                + F.lit(damping) * (c + (F.lit(1.0) - F.sum(c).over(site)) / F.col("n"))
+            ).alias("score"),
         )
-        new = cut_lineage(new)
+        if step % check_every and step != max_iter:
+            continue
+        # Cut the lineage, then compare with the last checked vector; the
+        # error shrinks by the damping factor each step, so a small change
+        # over check_every steps bounds the distance to the limit.
+        score = cut_lineage(score)
         delta = (
-            new.join(score.withColumnRenamed("score", "old"), ["dcsId", "page"])
+            score.join(checked.withColumnRenamed("score", "old"), ["dcsId", "page"])
             .agg(F.max(F.abs(F.col("score") - F.col("old"))).alias("d"))
             .first()["d"]
         )
-        score = new
+        checked = score
         if delta is None or delta < tol:
             break
     return score
