@@ -16,7 +16,7 @@ from ..functions.fields import is_comment, split_fields
 from ..functions.times import request_time
 from ..schema import FIELDS_HEADER_14, FIELDS_HEADER_15, LOG_FIELDS
 from ..sources.tables import as_tables
-from .requests import requests
+from .requests import REQUESTS_SQL, requests
 
 _ONE = F.lit(1)
 _FIELDS_PREFIX = "#Fields: "
@@ -224,3 +224,112 @@ def dedupe_requests(spark: SparkSession, source) -> DataFrame:
         F.col("_first.delivery_id").alias("first_delivery_id"),
         F.col("_first.file_name").alias("file_name"),
     )
+
+
+# DuckDB statements of what the delivery checks return.
+
+_REQUEST_LINE = "NOT starts_with(line, '#') AND len(string_split(line, ' ')) = 15"
+
+REJECT_SUMMARY_BY_DELIVERY_SQL = f"""
+SELECT delivery_id, min(file_name) AS file_name,
+  count(*) FILTER (WHERE starts_with(line, '#')) AS comment_lines,
+  count(*) FILTER (WHERE {_REQUEST_LINE}) AS good_lines,
+  count(*) FILTER (WHERE NOT starts_with(line, '#') AND len(string_split(line, ' ')) <> 15) AS rejected_lines,
+  CASE WHEN count(*) FILTER (WHERE NOT starts_with(line, '#')) > 0
+       THEN (count(*) FILTER (WHERE NOT starts_with(line, '#') AND len(string_split(line, ' ')) <> 15))::DOUBLE
+            / count(*) FILTER (WHERE NOT starts_with(line, '#')) END AS reject_share
+FROM access_lines GROUP BY delivery_id
+"""
+
+COLLECTOR_VOLUME_SQL = f"""
+WITH per AS (
+  SELECT delivery_id, count(*) AS lines, count(*) FILTER (WHERE {_REQUEST_LINE}) AS request_lines
+  FROM access_lines GROUP BY delivery_id
+)
+SELECT collector, log_hour, count(*) AS deliveries, count(DISTINCT file_name) AS files,
+  CAST(coalesce(sum(lines), 0) AS BIGINT) AS lines,
+  CAST(coalesce(sum(request_lines), 0) AS BIGINT) AS request_lines
+FROM log_files LEFT JOIN per USING (delivery_id) GROUP BY collector, log_hour
+"""
+
+DELIVERY_LATENCY_SQL = """
+WITH d AS (
+  SELECT collector, CAST(epoch(received_at) - epoch(log_hour) - 3600 AS BIGINT) AS delay_s FROM log_files
+), r AS (
+  SELECT collector, delay_s, row_number() OVER (PARTITION BY collector ORDER BY delay_s) AS k,
+    count(*) OVER (PARTITION BY collector) AS n FROM d
+)
+SELECT collector, max(n) AS deliveries,
+  max(delay_s) FILTER (WHERE k = greatest(1, CAST(ceil(0.5 * n) AS BIGINT))) AS p50_delay_s,
+  max(delay_s) FILTER (WHERE k = greatest(1, CAST(ceil(0.95 * n) AS BIGINT))) AS p95_delay_s,
+  max(delay_s) AS max_delay_s,
+  count(*) FILTER (WHERE delay_s > 86400) AS late_deliveries
+FROM r GROUP BY collector
+"""
+
+DELIVERY_COMPLETENESS_CHECK_SQL = """
+WITH a AS (
+  SELECT delivery_id, count(DISTINCT line_no) AS actual_lines, min(file_name) AS fname
+  FROM access_lines GROUP BY delivery_id
+)
+SELECT coalesce(m.delivery_id, a.delivery_id) AS delivery_id,
+  coalesce(m.file_name, a.fname) AS file_name, m.declared_lines,
+  coalesce(a.actual_lines, 0) AS actual_lines,
+  CASE WHEN m.delivery_id IS NULL THEN 'no_manifest'
+       WHEN coalesce(a.actual_lines, 0) = 0 THEN 'no_lines'
+       WHEN m.declared_lines IS NULL THEN 'unknown'
+       WHEN a.actual_lines = m.declared_lines THEN 'ok'
+       WHEN a.actual_lines < m.declared_lines THEN 'short' ELSE 'long' END AS status
+FROM log_files m FULL OUTER JOIN a ON m.delivery_id = a.delivery_id
+"""
+
+_HEADERS_SQL = """
+h AS (
+  SELECT delivery_id, substr(arg_min(line, line_no), 10) AS header
+  FROM access_lines WHERE starts_with(line, '#Fields: ') GROUP BY delivery_id
+)"""
+
+FIELDS_HEADER_CHECK_SQL = "WITH" + _HEADERS_SQL + f""",
+d AS (
+  SELECT delivery_id, min(file_name) AS file_name,
+    count(DISTINCT line_no) FILTER (WHERE NOT starts_with(line, '#')) AS data_lines
+  FROM access_lines GROUP BY delivery_id
+)
+SELECT d.delivery_id, file_name, header,
+  CAST(len(string_split(header, ' ')) AS INTEGER) AS header_fields,
+  coalesce(header = '{FIELDS_HEADER_15}', false) AS header_ok, data_lines
+FROM d LEFT JOIN h USING (delivery_id)
+"""
+
+PARSE_BY_FIELDS_HEADER_SQL = "WITH" + _HEADERS_SQL + f""",
+l AS (
+  SELECT a.delivery_id, line_no, string_split(line, ' ') AS f,
+    CASE WHEN header = '{FIELDS_HEADER_15}' THEN 15 WHEN header = '{FIELDS_HEADER_14}' THEN 14 END AS w
+  FROM access_lines a LEFT JOIN h USING (delivery_id) WHERE NOT starts_with(line, '#')
+)
+SELECT delivery_id, line_no, CAST(w AS INTEGER) AS layout_fields,
+  f[1], f[2], f[3], f[4], f[5], f[6], f[7], f[8], f[9], f[10], f[11], f[12], f[13], f[14],
+  CASE WHEN w = 15 THEN f[15] END
+FROM l WHERE w IS NOT NULL AND len(f) = w
+"""
+
+LATE_LINES_SQL = REQUESTS_SQL + """
+SELECT delivery_id, file_name, log_hour, count(*) AS late_requests,
+  CAST(max(epoch(log_hour) - epoch(ts)) AS BIGINT) AS max_lateness_s
+FROM req JOIN log_files USING (delivery_id)
+WHERE ts IS NOT NULL AND ts < log_hour
+GROUP BY delivery_id, file_name, log_hour
+"""
+
+DUPLICATE_LINES_SQL = """
+SELECT delivery_id, line, count(DISTINCT line_no) AS copies, min(line_no) AS first_line_no,
+  max(line_no) AS last_line_no
+FROM access_lines WHERE NOT starts_with(line, '#') AND line <> ''
+GROUP BY delivery_id, line HAVING count(DISTINCT line_no) >= 2
+"""
+
+DEDUPE_REQUESTS_SQL = f"""
+SELECT line, count(*) AS copies, min(delivery_id) AS first_delivery_id,
+  min(struct_pack(d := delivery_id, f := file_name)).f AS file_name
+FROM access_lines WHERE {_REQUEST_LINE} GROUP BY line
+"""

@@ -11,7 +11,7 @@ from ..operators import iprange
 from ..operators import useragent as U
 from ..schema import AGENT_COLUMNS, GEO_COLUMNS, NETWORK_COLUMNS
 from ..sources.tables import as_tables
-from .requests import requests
+from .requests import REQUESTS_SQL, requests
 
 
 def geo_enrich(spark: SparkSession, source) -> DataFrame:
@@ -127,3 +127,147 @@ def ip_range_coalesce(spark: SparkSession, source) -> DataFrame:
     attrs = ["country_code", "region", "city", "postal_code", "latitude", "longitude", "region_name", "timezone"]
     return iprange.coalesce_ranges(t.geo_ranges, attrs)
 
+
+
+# DuckDB statements of what the lookups return.  Ranges are joined with a
+# plain BETWEEN and the applying row picked by a window, independently of
+# the segment tables used above.
+
+_OCT = r"([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})"
+_O = [f"CAST(regexp_extract(cIp, '^{_OCT}$', {i}) AS BIGINT)" for i in range(1, 5)]
+IP_NUMBER_SQL = (
+    f"CASE WHEN regexp_full_match(cIp, '{_OCT}') AND "
+    + " AND ".join(f"{o} <= 255" for o in _O)
+    + f" THEN {_O[0]} * 16777216 + {_O[1]} * 65536 + {_O[2]} * 256 + {_O[3]} END"
+)
+
+_NUMBERED = REQUESTS_SQL + f""",
+nreq AS (SELECT *, {IP_NUMBER_SQL} AS n, row_number() OVER () AS rid FROM req)
+"""
+
+_GEO_PICK = """
+geo AS (
+  SELECT r.rid, g.* FROM nreq r JOIN geo_ranges g ON r.n BETWEEN g.ip_start AND g.ip_end
+  QUALIFY row_number() OVER (PARTITION BY r.rid ORDER BY g.ip_start DESC, g.ip_end, g.country_code) = 1
+)"""
+
+_NET_PICK = """
+net AS (
+  SELECT r.rid, g.* FROM nreq r JOIN network_ranges g ON r.n BETWEEN g.ip_start AND g.ip_end
+  QUALIFY row_number() OVER (PARTITION BY r.rid ORDER BY g.ip_start DESC, g.ip_end, g.isp NULLS LAST,
+    g.organization NULLS LAST, g.domain NULLS LAST, g.netspeed NULLS LAST) = 1
+)"""
+
+_GEO_COLS = """geo.country_code AS geo_country, geo.region AS geo_region, geo.city AS geo_city,
+  geo.postal_code AS geo_zipcode, geo.latitude AS geo_latitude, geo.longitude AS geo_longitude,
+  geo.region_name AS geo_region_name, geo.timezone AS geo_timezone"""
+_NET_COLS = """net.isp AS ip_isp, net.organization AS ip_organization, net.domain AS ip_domain,
+  net.netspeed AS ip_netspeed"""
+
+GEO_ENRICH_SQL = _NUMBERED + "," + _GEO_PICK + f"""
+SELECT r.delivery_id, r.line_no, r.cIp, {_GEO_COLS}
+FROM nreq r LEFT JOIN geo USING (rid)
+"""
+
+NETWORK_ENRICH_SQL = _NUMBERED + "," + _NET_PICK + f"""
+SELECT r.delivery_id, r.line_no, r.cIp, {_NET_COLS}
+FROM nreq r LEFT JOIN net USING (rid)
+"""
+
+IP_DIMENSION_SQL = _NUMBERED + """,
+ips AS (SELECT cIp, any_value(n) AS n, count(*) AS requests, min(rid) AS rid FROM nreq WHERE n IS NOT NULL GROUP BY cIp),""" + _GEO_PICK + "," + _NET_PICK + f"""
+SELECT ips.cIp, ips.n AS ip_number, {_GEO_COLS}, {_NET_COLS}, ips.requests
+FROM ips LEFT JOIN geo USING (rid) LEFT JOIN net USING (rid)
+"""
+
+ADDRESS_CLASSES_SQL = REQUESTS_SQL + f"""
+SELECT cIp,
+  CASE WHEN cIp IN ('-', '') THEN 'missing'
+       WHEN ({IP_NUMBER_SQL}) IS NOT NULL THEN 'ipv4'
+       WHEN contains(cIp, ':') AND regexp_full_match(cIp, '[0-9A-Fa-f:.]*') THEN 'ipv6'
+       ELSE 'invalid' END AS kind,
+  {IP_NUMBER_SQL} AS ip_number, count(*) AS requests
+FROM req GROUP BY cIp
+"""
+
+
+def _ua_pick_sql(kind: str) -> str:
+    return f"""
+{kind}_hit AS (
+  SELECT a.agent, r.* FROM agents a JOIN agent_rules r
+    ON r.kind = '{kind}' AND contains(replace(a.agent, '+', ' '), r.token)
+  QUALIFY row_number() OVER (PARTITION BY a.agent ORDER BY r.priority, r.rule_id) = 1
+)"""
+
+
+_VERSION_SQL = """CASE WHEN b.version_marker IS NOT NULL AND strpos(replace(a.agent, '+', ' '), b.version_marker) > 0
+  AND regexp_matches(regexp_extract(substr(replace(a.agent, '+', ' '),
+      strpos(replace(a.agent, '+', ' '), b.version_marker) + length(b.version_marker)), '^[0-9.]*'), '[0-9]')
+  THEN regexp_extract(substr(replace(a.agent, '+', ' '),
+      strpos(replace(a.agent, '+', ' '), b.version_marker) + length(b.version_marker)), '^[0-9.]*')
+  ELSE '' END"""
+
+AGENT_LABELS_SQL = REQUESTS_SQL + """,
+agents AS (SELECT csUserAgent AS agent, count(*) AS requests FROM req GROUP BY csUserAgent),""" + _ua_pick_sql(
+    "browser"
+) + "," + _ua_pick_sql("os") + "," + _ua_pick_sql("device") + f""",
+labels AS (
+  SELECT a.agent, a.requests,
+    CASE WHEN b.agent IS NULL THEN 'Unknown'
+         WHEN ({_VERSION_SQL}) <> '' THEN b.family || ' ' || split_part(({_VERSION_SQL}), '.', 1)
+         ELSE b.family END AS br_name,
+    coalesce(b.family, 'Unknown') AS br_family,
+    CASE WHEN b.agent IS NULL THEN '' ELSE {_VERSION_SQL} END AS br_version,
+    CASE WHEN b.agent IS NULL THEN 'Unknown' ELSE b.browser_type END AS br_type,
+    CASE WHEN b.agent IS NULL THEN 'Unknown' ELSE b.render_engine END AS br_renderengine,
+    CASE WHEN o.agent IS NULL THEN 'Unknown' ELSE o.os_name END AS os_name,
+    CASE WHEN o.agent IS NULL THEN 'Unknown' ELSE o.family END AS os_family,
+    CASE WHEN o.agent IS NULL THEN 'Unknown' ELSE o.manufacturer END AS os_manufacturer,
+    CASE WHEN d.agent IS NULL THEN 'Unknown' ELSE d.device_type END AS dvce_type,
+    CASE WHEN d.agent IS NULL THEN false ELSE d.is_mobile END AS dvce_ismobile,
+    b.agent IS NOT NULL AS browser_known
+  FROM agents a LEFT JOIN browser_hit b ON a.agent = b.agent
+    LEFT JOIN os_hit o ON a.agent = o.agent LEFT JOIN device_hit d ON a.agent = d.agent
+)
+"""
+
+AGENT_DIMENSION_SQL = AGENT_LABELS_SQL + """
+SELECT agent AS csUserAgent, br_name, br_family, br_version, br_type, br_renderengine,
+  os_name, os_family, os_manufacturer, dvce_type, dvce_ismobile, requests FROM labels
+"""
+
+UA_BROWSER_SQL = AGENT_LABELS_SQL + """
+SELECT delivery_id, line_no, br_name, br_family, br_version, br_type, br_renderengine
+FROM req JOIN labels ON req.csUserAgent = labels.agent
+"""
+
+UA_OS_SQL = AGENT_LABELS_SQL + """
+SELECT delivery_id, line_no, os_name, os_family, os_manufacturer
+FROM req JOIN labels ON req.csUserAgent = labels.agent
+"""
+
+UA_DEVICE_SQL = AGENT_LABELS_SQL + """
+SELECT delivery_id, line_no, dvce_type, dvce_ismobile
+FROM req JOIN labels ON req.csUserAgent = labels.agent
+"""
+
+ENRICHMENT_REJECTS_SQL = AGENT_LABELS_SQL + f"""
+SELECT delivery_id, line_no,
+  CASE WHEN ({IP_NUMBER_SQL}) IS NULL THEN 'Enrichment failed: [not an IPv4 address: ' || cIp || ']'
+       WHEN NOT browser_known THEN 'Enrichment failed: [unknown user agent: ' || csUserAgent || ']' END AS error
+FROM req JOIN labels ON req.csUserAgent = labels.agent
+"""
+
+IP_RANGE_OVERLAPS_SQL = " UNION ALL ".join(
+    f"""
+SELECT '{t}' AS table_name, 'inverted' AS problem, ip_start, ip_end,
+  CAST(NULL AS BIGINT) AS other_start, CAST(NULL AS BIGINT) AS other_end
+FROM {t} WHERE ip_start > ip_end
+UNION ALL
+SELECT '{t}', 'overlap', a.ip_start, a.ip_end, b.ip_start, b.ip_end
+FROM (SELECT ip_start, ip_end, row_number() OVER (ORDER BY ip_start, ip_end) AS id FROM {t} WHERE ip_start <= ip_end) a
+JOIN (SELECT ip_start, ip_end, row_number() OVER (ORDER BY ip_start, ip_end) AS id FROM {t} WHERE ip_start <= ip_end) b
+  ON greatest(a.ip_start, b.ip_start) <= least(a.ip_end, b.ip_end)
+ AND (a.ip_start, a.ip_end, a.id) < (b.ip_start, b.ip_end, b.id)"""
+    for t in ("geo_ranges", "network_ranges")
+)

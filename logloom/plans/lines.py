@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from ..operators import parse as P
 from ..operators import querystring as Q
 from ..sources.tables import as_tables
-from .requests import requests
+from ..schema import TRACKED_KEYS as _KEYS
+from .requests import REQUESTS_SQL, query_value_sql, requests
 
 
 def _lines(spark: SparkSession, source) -> DataFrame:
@@ -77,3 +78,58 @@ def query_key_frequency(spark: SparkSession, source) -> DataFrame:
     ).select(
         "key", "tokens", "requests", F.col("key").isin(*TRACKED_KEYS).alias("tracked")
     )
+
+
+# DuckDB statements of what the line-level jobs return.
+
+DROP_COMMENTS_SQL = """
+SELECT delivery_id, line_no, line FROM access_lines WHERE NOT starts_with(line, '#')
+"""
+
+PARSE_LOG_LINES_SQL = REQUESTS_SQL + """
+SELECT delivery_id, line_no, date, time, cIp, csUsername, csHost, csMethod, csUriStem,
+  csUriQuery, csStatus, csBytes, csVersion, csUserAgent, csCookies, csReferer, dcsId
+FROM parsed
+"""
+
+FORMAT_REJECTS_SQL = """
+SELECT delivery_id, line_no, line, 'Line [' || line || '] doesn''t conform format' AS error
+FROM access_lines
+WHERE NOT starts_with(line, '#') AND len(string_split(line, ' ')) <> 15
+"""
+
+REQUEST_COLUMNS_SQL = REQUESTS_SQL + """
+SELECT delivery_id, line_no, date, time, cIp, csHost, csMethod, csUriStem, csUriQuery,
+  csStatus, csUserAgent, csCookies, csReferer, dcsId
+FROM parsed
+"""
+
+ROUTE_GOOD_BAD_SQL = """
+SELECT delivery_id, line_no,
+  CASE WHEN len(string_split(line, ' ')) = 15 THEN 'good' ELSE 'bad' END AS outcome,
+  CASE WHEN len(string_split(line, ' ')) = 15 THEN NULL
+       ELSE 'Line [' || line || '] doesn''t conform format' END AS error
+FROM access_lines WHERE NOT starts_with(line, '#')
+"""
+
+QUERY_PAIRS_SQL = REQUESTS_SQL + """
+SELECT delivery_id, line_no, CAST(i AS INTEGER) AS pos,
+  split_part(toks[i + 1], '=', 1) AS key, split_part(toks[i + 1], '=', 2) AS value
+FROM (SELECT delivery_id, line_no, toks, unnest(range(len(toks))) AS i FROM parsed)
+"""
+
+QUERY_COLUMNS_SQL = REQUESTS_SQL + "SELECT delivery_id, line_no, " + ", ".join(
+    f'{query_value_sql(k)} AS "{k.replace(".", "_")}"' for k in _KEYS
+) + " FROM parsed"
+
+QUERY_KEY_FREQUENCY_SQL = REQUESTS_SQL + """
+, keys AS (
+  SELECT list_transform(toks, lambda t: split_part(t, '=', 1)) AS ks FROM parsed
+), tok AS (
+  SELECT key, count(*) AS tokens FROM (SELECT unnest(ks) AS key FROM keys) GROUP BY key
+), per_req AS (
+  SELECT key, count(*) AS requests FROM (SELECT unnest(list_distinct(ks)) AS key FROM keys) GROUP BY key
+)
+SELECT tok.key, tokens, requests, tok.key IN (""" + ", ".join(f"'{k}'" for k in _KEYS) + """) AS tracked
+FROM tok JOIN per_req USING (key)
+"""

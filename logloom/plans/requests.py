@@ -85,3 +85,47 @@ def server_error(c: str = "csStatus") -> Column:
 
 def ip_number(c: str = "cIp") -> Column:
     return ipv4_number(F.col(c))
+
+
+# DuckDB statements of the same request table, used as independent
+# statements of what the reports return.  Views named like the tables must
+# exist.  `query_value_sql(k)` is the value of query key k.
+
+
+def query_value_sql(key: str) -> str:
+    last = f"list_filter(toks, lambda t: split_part(t, '=', 1) = '{key}')[-1]"
+    return f"coalesce(split_part({last}, '=', 2), '')"
+
+
+_ISO = "regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')"
+_HMS = "regexp_full_match(time, '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')"
+
+REQUESTS_SQL = f"""
+WITH lines AS (
+  SELECT delivery_id, line_no, line, string_split(line, ' ') AS f
+  FROM access_lines WHERE NOT starts_with(line, '#')
+),
+parsed AS (
+  SELECT delivery_id, line_no, line,
+    f[1] AS date, f[2] AS time, f[3] AS cIp, f[4] AS csUsername, f[5] AS csHost,
+    f[6] AS csMethod, f[7] AS csUriStem, f[8] AS csUriQuery, f[9] AS csStatus,
+    f[10] AS csBytes, f[11] AS csVersion, f[12] AS csUserAgent, f[13] AS csCookies,
+    f[14] AS csReferer, f[15] AS dcsId,
+    list_filter(string_split(f[8], '&'), lambda t: len(string_split(t, '=')) = 2) AS toks
+  FROM lines WHERE len(f) = 15
+),
+req AS (
+  SELECT *,
+    CASE WHEN {_ISO} AND {_HMS}
+         THEN try_strptime(date || ' ' || time, '%Y-%m-%d %H:%M:%S') END AS ts,
+    lower(csHost) AS host,
+    {query_value_sql('WT.vtid')} AS visitor,
+    {query_value_sql('WT.ti')} AS title,
+    {query_value_sql('current_page')} AS page,
+    {query_value_sql('WT.mc_id')} AS campaign
+  FROM parsed
+),
+treq AS (
+  SELECT *, CAST(ts AS DATE) AS day, date_trunc('hour', ts) AS hour FROM req WHERE ts IS NOT NULL
+)
+"""

@@ -18,7 +18,7 @@ from pyspark.sql.window import Window
 from ..operators import iprange
 from ..operators import useragent as U
 from ..sources.tables import as_tables
-from .requests import byte_count, ip_number, nonempty, report_requests, requests, server_error, timed
+from .requests import REQUESTS_SQL, query_value_sql, byte_count, ip_number, nonempty, report_requests, requests, server_error, timed
 
 _ONE = F.lit(1)
 
@@ -308,3 +308,91 @@ def unknown_agents(spark: SparkSession, source) -> DataFrame:
         F.min("ts").alias("first_seen"),
         F.max("ts").alias("last_seen"),
     )
+
+
+# DuckDB statements of what the reports return.
+
+_BYTES = "CASE WHEN regexp_full_match(csBytes, '[0-9]+') THEN CAST(csBytes AS BIGINT) END"
+_5XX = "regexp_full_match(csStatus, '5[0-9]{2}')"
+_VISITORS = "count(DISTINCT nullif(visitor, ''))"
+
+HITS_BY_DAY_HOST_SQL = REQUESTS_SQL + f"""
+SELECT day, host, count(*) AS requests, {_VISITORS} AS visitors,
+  CAST(coalesce(sum({_BYTES}), 0) AS BIGINT) AS bytes
+FROM treq GROUP BY day, host
+"""
+
+HOURLY_TRAFFIC_SQL = REQUESTS_SQL + f"""
+SELECT dcsId, hour, count(*) AS requests, count(*) FILTER (WHERE {_5XX}) AS server_errors
+FROM treq GROUP BY dcsId, hour
+"""
+
+STATUS_SUMMARY_SQL = REQUESTS_SQL + """
+SELECT host, csStatus, count(*) AS requests,
+  count(*) / sum(count(*)) OVER (PARTITION BY host) AS share
+FROM req GROUP BY host, csStatus
+"""
+
+TOP_PAGES_PER_SITE_SQL = REQUESTS_SQL + """
+SELECT dcsId, CAST(rank AS INTEGER) AS rank, title, requests FROM (
+  SELECT dcsId, title, count(*) AS requests,
+    row_number() OVER (PARTITION BY dcsId ORDER BY count(*) DESC, title) AS rank
+  FROM req WHERE title <> '' GROUP BY dcsId, title
+) WHERE rank <= 10
+"""
+
+CONTENT_GROUP_VIEWS_SQL = REQUESTS_SQL + f"""
+SELECT dcsId, {query_value_sql('WT.cg_n')} AS cg_n, {query_value_sql('WT.cg_s')} AS cg_s,
+  count(*) AS requests, {_VISITORS} AS visitors
+FROM req GROUP BY ALL
+"""
+
+LEVEL_ROLLUP_SQL = REQUESTS_SQL + f"""
+SELECT dcsId, l1 AS level1, l2 AS level2, l3 AS level3,
+  CAST(4 - (CASE WHEN grouping(dcsId) = 1 THEN 1 ELSE 0 END + grouping(l1) + grouping(l2) + grouping(l3)) AS INTEGER) AS depth,
+  count(*) AS requests
+FROM (SELECT dcsId, {query_value_sql('level1')} AS l1, {query_value_sql('level2')} AS l2,
+             {query_value_sql('level3')} AS l3 FROM req)
+GROUP BY ROLLUP (dcsId, l1, l2, l3)
+"""
+
+CAMPAIGN_REPORT_SQL = REQUESTS_SQL + f"""
+SELECT day, campaign, count(*) AS requests, {_VISITORS} AS visitors
+FROM treq WHERE campaign <> '' GROUP BY day, campaign
+"""
+
+LANGUAGE_SHARE_SQL = REQUESTS_SQL + f"""
+SELECT dcsId, language, count(*) AS requests,
+  count(*) / sum(count(*)) OVER (PARTITION BY dcsId) AS share
+FROM (SELECT dcsId, lower(trim({query_value_sql('WT.ul')})) AS language FROM req)
+WHERE language <> '' GROUP BY dcsId, language
+"""
+
+ERROR_PAGES_SQL = REQUESTS_SQL + f"""
+SELECT dcsId, page, count(*) AS requests,
+  count(*) FILTER (WHERE csStatus = '404') AS not_found,
+  count(*) FILTER (WHERE {_5XX}) AS server_errors,
+  (count(*) FILTER (WHERE csStatus = '404') + count(*) FILTER (WHERE {_5XX})) / count(*) AS error_share
+FROM req WHERE page <> '' GROUP BY dcsId, page
+HAVING count(*) FILTER (WHERE csStatus = '404' OR {_5XX}) > 0
+"""
+
+TOP_CLIENT_IPS_SQL = REQUESTS_SQL + """
+SELECT CAST(rank AS INTEGER) AS rank, cIp, requests, share FROM (
+  SELECT cIp, count(*) AS requests, count(*) / sum(count(*)) OVER () AS share,
+    row_number() OVER (ORDER BY count(*) DESC, cIp) AS rank
+  FROM req GROUP BY cIp
+) WHERE rank <= 20
+"""
+
+SHARED_ADDRESSES_SQL = REQUESTS_SQL + f"""
+SELECT cIp, {_VISITORS} AS visitors, count(*) AS requests, count(DISTINCT dcsId) AS sites
+FROM req WHERE cIp <> '-' GROUP BY cIp HAVING {_VISITORS} >= 20
+"""
+
+REFERRER_HOSTS_SQL = REQUESTS_SQL + f"""
+SELECT dcsId, ref_host, count(*) AS requests, bool_or(ref_host = host) AS internal
+FROM (SELECT dcsId, host, lower(regexp_extract(csReferer, '{_REF}', 1)) AS ref_host
+      FROM req WHERE regexp_matches(csReferer, '{_REF}'))
+GROUP BY dcsId, ref_host
+"""

@@ -22,7 +22,7 @@ from pyspark.sql.window import Window
 from ..functions.times import week_start
 from ..runtime import cut_lineage
 from ..sources.tables import as_tables
-from .requests import nonempty, report_requests, timed, visited
+from .requests import REQUESTS_SQL, nonempty, report_requests, timed, visited
 
 _ONE = F.lit(1)
 SESSION_GAP_S = 1800
@@ -331,3 +331,85 @@ def visitor_id_stitching(spark: SparkSession, source, max_iter: int = 100) -> Da
             break
     sizes = label.groupBy("label").agg(F.count(_ONE).alias("group_size"))
     return label.join(sizes, "label").select("id", F.col("label").alias("person_id"), "group_size")
+
+
+# DuckDB statements of what the visitor jobs return.
+
+_VREQ = REQUESTS_SQL + """,
+vreq AS (SELECT * FROM treq WHERE visitor <> ''),
+sreq AS (
+  SELECT *, sum(CASE WHEN prev IS NULL OR epoch(ts) - epoch(prev) > 1800 THEN 1 ELSE 0 END)
+      OVER (PARTITION BY visitor ORDER BY ts, delivery_id, line_no ROWS UNBOUNDED PRECEDING) AS session_no,
+    prev IS NULL OR epoch(ts) - epoch(prev) > 1800 AS session_start
+  FROM (SELECT *, lag(ts) OVER (PARTITION BY visitor ORDER BY ts, delivery_id, line_no) AS prev FROM vreq)
+)
+"""
+
+VISITOR_DAILY_SUMMARY_SQL = _VREQ + """
+SELECT visitor, day, count(*) AS requests, count(DISTINCT nullif(page, '')) AS pages,
+  count(DISTINCT dcsId) AS sites, min(ts) AS first_time, max(ts) AS last_time
+FROM vreq GROUP BY visitor, day
+"""
+
+VISITORS_PER_DAY_SQL = _VREQ + """,
+firsts AS (SELECT visitor, min(day) AS day FROM vreq GROUP BY visitor)
+SELECT day, count(DISTINCT visitor) AS visitors, count(*) AS requests,
+  coalesce(any_value(nv), 0) AS new_visitors
+FROM vreq LEFT JOIN (SELECT day, count(*) AS nv FROM firsts GROUP BY day) USING (day)
+GROUP BY day
+"""
+
+VISITOR_RETENTION_SQL = _VREQ + """,
+vw AS (SELECT DISTINCT visitor, CAST(date_trunc('week', day) AS DATE) AS week FROM vreq),
+cohort AS (SELECT visitor, min(week) AS cohort_week FROM vw GROUP BY visitor),
+sizes AS (SELECT cohort_week, count(*) AS cohort_size FROM cohort GROUP BY cohort_week),
+weeks AS (SELECT CAST(unnest(generate_series(min(week), max(week), INTERVAL 7 DAY)) AS DATE) AS week FROM vw),
+active AS (SELECT cohort_week, week, count(*) AS active FROM vw JOIN cohort USING (visitor) GROUP BY ALL)
+SELECT s.cohort_week, w.week, CAST(datediff('day', s.cohort_week, w.week) / 7 AS INTEGER) AS weeks_since,
+  s.cohort_size, coalesce(a.active, 0) AS active
+FROM sizes s JOIN weeks w ON w.week >= s.cohort_week
+LEFT JOIN active a ON a.cohort_week = s.cohort_week AND a.week = w.week
+"""
+
+SESSIONIZE_VISITORS_SQL = _VREQ + """
+SELECT visitor, CAST(session_no AS INTEGER) AS session_no, min(ts) AS start_time, max(ts) AS end_time,
+  count(*) AS requests, count(DISTINCT nullif(page, '')) AS pages
+FROM sreq GROUP BY visitor, session_no
+"""
+
+SESSION_ENTRY_EXIT_SQL = _VREQ + """
+SELECT visitor, CAST(session_no AS INTEGER) AS session_no,
+  arg_min(page, (ts, delivery_id, line_no)) AS entry_page,
+  arg_max(page, (ts, delivery_id, line_no)) AS exit_page,
+  count(*) = 1 AS bounce
+FROM sreq GROUP BY visitor, session_no
+"""
+
+PAGE_TRANSITIONS_SQL = _VREQ + """
+SELECT dcsId, page AS from_page, to_page, count(*) AS moves FROM (
+  SELECT dcsId, page,
+    lead(page) OVER w AS to_page, lead(dcsId) OVER w AS to_site, lead(session_start) OVER w AS to_start
+  FROM sreq WINDOW w AS (PARTITION BY visitor ORDER BY ts, delivery_id, line_no)
+) WHERE NOT to_start AND dcsId = to_site AND page <> '' AND to_page <> ''
+GROUP BY ALL
+"""
+
+CAMPAIGN_FIRST_TOUCH_SQL = _VREQ + """,
+f AS (SELECT visitor, min((ts, campaign)) AS m FROM vreq WHERE campaign <> '' GROUP BY visitor)
+SELECT f.visitor, f.m[2] AS campaign, f.m[1] AS first_touch, count(*) AS requests_after
+FROM f JOIN vreq v ON v.visitor = f.visitor AND v.ts >= f.m[1]
+GROUP BY f.visitor, f.m
+"""
+
+TRAFFIC_ANOMALIES_SQL = REQUESTS_SQL + """,
+h AS (SELECT dcsId, hour, count(*) AS requests FROM treq GROUP BY dcsId, hour),
+span AS (SELECT dcsId, (epoch(max(hour)) - epoch(min(hour))) / 3600 + 1 AS n_hours,
+                sum(requests) AS total, count(*) AS busy FROM h GROUP BY dcsId),
+stats AS (
+  SELECT dcsId, total / n_hours AS mean,
+    sqrt((sum((requests - total / n_hours) ^ 2) + (n_hours - busy) * (total / n_hours) ^ 2) / n_hours) AS std
+  FROM h JOIN span USING (dcsId) GROUP BY dcsId, total, n_hours, busy
+)
+SELECT dcsId, hour, requests, mean, std, (requests - mean) / std AS z
+FROM h JOIN stats USING (dcsId) WHERE requests > mean + 3 * std
+"""
