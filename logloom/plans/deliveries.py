@@ -18,7 +18,6 @@ from ..schema import FIELDS_HEADER_14, FIELDS_HEADER_15, LOG_FIELDS
 from ..sources.tables import as_tables
 from .requests import REQUESTS_SQL, requests
 
-_ONE = F.lit(1)
 _FIELDS_PREFIX = "#Fields: "
 
 
@@ -50,13 +49,13 @@ def collector_volume(spark: SparkSession, source) -> DataFrame:
     one row per delivery, not per line."""
     t = as_tables(spark, source)
     per_delivery = t.access_lines.groupBy("delivery_id").agg(
-        F.count(_ONE).alias("lines"),
+        F.count(F.lit(1)).alias("lines"),
         F.count(F.when(_is_request_line(F.col("line")), 1)).alias("request_lines"),
     )
     files = t.log_files.select("delivery_id", "file_name", "collector", "log_hour")
     joined = files.join(per_delivery, "delivery_id", "left")
     return joined.groupBy("collector", "log_hour").agg(
-        F.count(_ONE).alias("deliveries"),
+        F.count(F.lit(1)).alias("deliveries"),
         F.count_distinct("file_name").alias("files"),
         F.coalesce(F.sum("lines"), F.lit(0)).cast("long").alias("lines"),
         F.coalesce(F.sum("request_lines"), F.lit(0)).cast("long").alias("request_lines"),
@@ -72,7 +71,7 @@ def delivery_latency(spark: SparkSession, source) -> DataFrame:
     # percentile_disc is the nearest-rank percentile: the smallest value whose
     # cumulative share reaches q, i.e. position ceil(q n).
     return d.groupBy("collector").agg(
-        F.count(_ONE).alias("deliveries"),
+        F.count(F.lit(1)).alias("deliveries"),
         F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY delay_s)").cast("long").alias("p50_delay_s"),
         F.expr("percentile_disc(0.95) WITHIN GROUP (ORDER BY delay_s)").cast("long").alias("p95_delay_s"),
         F.max("delay_s").cast("long").alias("max_delay_s"),
@@ -194,7 +193,7 @@ def late_lines(spark: SparkSession, source) -> DataFrame:
     files = t.log_files.select("delivery_id", "file_name", "log_hour")
     late = req.join(files, "delivery_id").where(F.col("ts") < F.col("log_hour"))
     return late.groupBy("delivery_id", "file_name", "log_hour").agg(
-        F.count(_ONE).alias("late_requests"),
+        F.count(F.lit(1)).alias("late_requests"),
         F.max(F.unix_seconds("log_hour") - F.unix_seconds("ts")).cast("long").alias("max_lateness_s"),
     )
 
@@ -217,7 +216,7 @@ def dedupe_requests(spark: SparkSession, source) -> DataFrame:
     lines = as_tables(spark, source).access_lines
     req = lines.where(_is_request_line(F.col("line")))
     return req.groupBy("line").agg(
-        F.count(_ONE).alias("copies"),
+        F.count(F.lit(1)).alias("copies"),
         F.min(F.struct("delivery_id", "file_name")).alias("_first"),
     ).select(
         "line", "copies",

@@ -216,7 +216,7 @@ labels AS (
     CASE WHEN b.agent IS NULL THEN 'Unknown'
          WHEN ({_VERSION_SQL}) <> '' THEN b.family || ' ' || split_part(({_VERSION_SQL}), '.', 1)
          ELSE b.family END AS br_name,
-    coalesce(b.family, 'Unknown') AS br_family,
+    CASE WHEN b.agent IS NULL THEN 'Unknown' ELSE b.family END AS br_family,
     CASE WHEN b.agent IS NULL THEN '' ELSE {_VERSION_SQL} END AS br_version,
     CASE WHEN b.agent IS NULL THEN 'Unknown' ELSE b.browser_type END AS br_type,
     CASE WHEN b.agent IS NULL THEN 'Unknown' ELSE b.render_engine END AS br_renderengine,

@@ -20,7 +20,6 @@ from ..operators import useragent as U
 from ..sources.tables import as_tables
 from .requests import REQUESTS_SQL, query_value_sql, byte_count, ip_number, nonempty, report_requests, requests, server_error, timed
 
-_ONE = F.lit(1)
 
 
 def _share(col: str, *by: str) -> F.Column:
@@ -33,7 +32,7 @@ def hits_by_day_host(spark: SparkSession, source) -> DataFrame:
     """Per (day, host): requests, distinct visitors, bytes served."""
     req = timed(report_requests(as_tables(spark, source)))
     return req.groupBy("day", "host").agg(
-        F.count(_ONE).alias("requests"),
+        F.count(F.lit(1)).alias("requests"),
         F.count_distinct(nonempty("visitor")).alias("visitors"),
         F.coalesce(F.sum(byte_count()), F.lit(0)).cast("long").alias("bytes"),
     )
@@ -43,7 +42,7 @@ def hourly_traffic(spark: SparkSession, source) -> DataFrame:
     """Per (dcsId, hour): requests and 5xx responses."""
     req = timed(report_requests(as_tables(spark, source)))
     return req.groupBy("dcsId", "hour").agg(
-        F.count(_ONE).alias("requests"),
+        F.count(F.lit(1)).alias("requests"),
         F.count(F.when(server_error(), 1)).alias("server_errors"),
     )
 
@@ -51,14 +50,14 @@ def hourly_traffic(spark: SparkSession, source) -> DataFrame:
 def status_summary(spark: SparkSession, source) -> DataFrame:
     """Per (host, csStatus): requests and share of the host's requests."""
     req = report_requests(as_tables(spark, source))
-    counts = req.groupBy("host", "csStatus").agg(F.count(_ONE).alias("requests"))
+    counts = req.groupBy("host", "csStatus").agg(F.count(F.lit(1)).alias("requests"))
     return counts.select("host", "csStatus", "requests", _share("requests", "host").alias("share"))
 
 
 def top_pages_per_site(spark: SparkSession, source, k: int = 10) -> DataFrame:
     """The k most requested titles (WT.ti) of each site, ties by title."""
     req = report_requests(as_tables(spark, source)).where(F.col("title") != "")
-    counts = req.groupBy("dcsId", "title").agg(F.count(_ONE).alias("requests"))
+    counts = req.groupBy("dcsId", "title").agg(F.count(F.lit(1)).alias("requests"))
     w = Window.partitionBy("dcsId").orderBy(F.desc("requests"), F.asc("title"))
     ranked = counts.select("*", F.row_number().over(w).alias("rank"))
     return ranked.where(F.col("rank") <= k).select("dcsId", "rank", "title", "requests")
@@ -68,7 +67,7 @@ def content_group_views(spark: SparkSession, source) -> DataFrame:
     """Per (dcsId, content group, subgroup): requests and visitors."""
     req = report_requests(as_tables(spark, source))
     return req.groupBy("dcsId", "cg_n", "cg_s").agg(
-        F.count(_ONE).alias("requests"),
+        F.count(F.lit(1)).alias("requests"),
         F.count_distinct(nonempty("visitor")).alias("visitors"),
     )
 
@@ -80,7 +79,7 @@ def level_rollup(spark: SparkSession, source) -> DataFrame:
     rolled-up NULL from a value."""
     req = report_requests(as_tables(spark, source))
     cols = ["dcsId", "level1", "level2", "level3"]
-    agg = req.rollup(*cols).agg(F.count(_ONE).alias("requests"), F.grouping_id().alias("_gid"))
+    agg = req.rollup(*cols).agg(F.count(F.lit(1)).alias("requests"), F.grouping_id().alias("_gid"))
     # grouping_id has one bit per column, set when it is rolled up.
     depth = F.lit(4) - F.bit_count(F.col("_gid"))
     return agg.select(*cols, depth.cast("int").alias("depth"), "requests")
@@ -90,7 +89,7 @@ def campaign_report(spark: SparkSession, source) -> DataFrame:
     """Per (day, campaign code WT.mc_id): requests and visitors."""
     req = timed(report_requests(as_tables(spark, source))).where(F.col("campaign") != "")
     return req.groupBy("day", "campaign").agg(
-        F.count(_ONE).alias("requests"),
+        F.count(F.lit(1)).alias("requests"),
         F.count_distinct(nonempty("visitor")).alias("visitors"),
     )
 
@@ -100,7 +99,7 @@ def language_share(spark: SparkSession, source) -> DataFrame:
     req = report_requests(as_tables(spark, source)).select(
         "dcsId", F.lower(F.trim(F.col("language_raw"))).alias("language")
     ).where(F.col("language") != "")
-    counts = req.groupBy("dcsId", "language").agg(F.count(_ONE).alias("requests"))
+    counts = req.groupBy("dcsId", "language").agg(F.count(F.lit(1)).alias("requests"))
     return counts.select("dcsId", "language", "requests", _share("requests", "dcsId").alias("share"))
 
 
@@ -108,7 +107,7 @@ def error_pages(spark: SparkSession, source) -> DataFrame:
     """Per (dcsId, current_page) with any 404 or 5xx: counts and error share."""
     req = report_requests(as_tables(spark, source)).where(F.col("page") != "")
     agg = req.groupBy("dcsId", "page").agg(
-        F.count(_ONE).alias("requests"),
+        F.count(F.lit(1)).alias("requests"),
         F.count(F.when(F.col("csStatus") == "404", 1)).alias("not_found"),
         F.count(F.when(server_error(), 1)).alias("server_errors"),
     )
@@ -122,7 +121,7 @@ def error_pages(spark: SparkSession, source) -> DataFrame:
 def top_client_ips(spark: SparkSession, source, k: int = 20) -> DataFrame:
     """The k addresses (exact text) with most requests and their share."""
     req = requests(as_tables(spark, source))
-    counts = req.groupBy("cIp").agg(F.count(_ONE).alias("requests"))
+    counts = req.groupBy("cIp").agg(F.count(F.lit(1)).alias("requests"))
     # orderBy + limit plans as a per-partition top-k merged on one task, so
     # only k rows per partition ever leave their executor; the total is a
     # separate one-row aggregate of the same counts.
@@ -140,7 +139,7 @@ def shared_addresses(spark: SparkSession, source, min_visitors: int = 20) -> Dat
     req = report_requests(as_tables(spark, source)).where(F.col("cIp") != "-")
     agg = req.groupBy("cIp").agg(
         F.count_distinct(nonempty("visitor")).alias("visitors"),
-        F.count(_ONE).alias("requests"),
+        F.count(F.lit(1)).alias("requests"),
         F.count_distinct("dcsId").alias("sites"),
     )
     return agg.where(F.col("visitors") >= min_visitors)
@@ -159,7 +158,7 @@ def referrer_hosts(spark: SparkSession, source) -> DataFrame:
         F.lower(F.col("csHost")).alias("host"),
     )
     return ref.groupBy("dcsId", "ref_host").agg(
-        F.count(_ONE).alias("requests"),
+        F.count(F.lit(1)).alias("requests"),
         F.bool_or(F.col("ref_host") == F.col("host")).alias("internal"),
     )
 
@@ -180,7 +179,7 @@ def country_traffic(spark: SparkSession, source) -> DataFrame:
     req = timed(report_requests(t)).select("cIp", "day", "visitor")
     geo = iprange.geo_enrich(req, t.geo_ranges)
     return geo.groupBy("day", F.col("geo_country").alias("country")).agg(
-        F.count(_ONE).alias("requests"),
+        F.count(F.lit(1)).alias("requests"),
         F.count_distinct(nonempty("visitor")).alias("visitors"),
     )
 
@@ -192,7 +191,7 @@ def top_cities(spark: SparkSession, source, k: int = 5) -> DataFrame:
     counts = (
         geo.where(F.col("geo_country").isNotNull() & F.col("geo_city").isNotNull())
         .groupBy(F.col("geo_country").alias("country"), F.col("geo_city").alias("city"))
-        .agg(F.count(_ONE).alias("requests"))
+        .agg(F.count(F.lit(1)).alias("requests"))
     )
     w = Window.partitionBy("country").orderBy(F.desc("requests"), F.asc("city"))
     ranked = counts.select("*", F.row_number().over(w).alias("rank"))
@@ -207,7 +206,7 @@ def isp_traffic(spark: SparkSession, source) -> DataFrame:
     req = report_requests(t).select("cIp", "visitor")
     net = iprange.network_enrich(req, t.network_ranges)
     return net.groupBy(F.col("ip_isp").alias("isp"), F.col("ip_netspeed").alias("netspeed")).agg(
-        F.count(_ONE).alias("requests"),
+        F.count(F.lit(1)).alias("requests"),
         F.count_distinct("cIp").alias("addresses"),
         F.count_distinct(nonempty("visitor")).alias("visitors"),
     )
@@ -223,7 +222,7 @@ def geo_coverage(spark: SparkSession, source) -> DataFrame:
     both = iprange.network_enrich(geo, t.network_ranges, match_col="_net_hit")
     net_hit = F.col("_net_hit")
     agg = both.groupBy("day", "host").agg(
-        F.count(_ONE).alias("requests"),
+        F.count(F.lit(1)).alias("requests"),
         F.count(ip_number()).alias("ipv4_requests"),
         F.count(F.col("geo_country")).alias("geo_matched"),
         F.count(F.when(net_hit, 1)).alias("network_matched"),
@@ -249,7 +248,7 @@ def browser_share(spark: SparkSession, source) -> DataFrame:
     t = as_tables(spark, source)
     req = timed(report_requests(t)).select("day", "csUserAgent")
     lab = _agent_labels(t, req, ["browser"])
-    counts = lab.groupBy("day", "br_family", "br_name").agg(F.count(_ONE).alias("requests"))
+    counts = lab.groupBy("day", "br_family", "br_name").agg(F.count(F.lit(1)).alias("requests"))
     return counts.select("day", "br_family", "br_name", "requests", _share("requests", "day").alias("share"))
 
 
@@ -259,7 +258,7 @@ def os_share(spark: SparkSession, source) -> DataFrame:
     req = report_requests(t).select("dcsId", "visitor", "csUserAgent")
     lab = _agent_labels(t, req, ["os"])
     counts = lab.groupBy("dcsId", "os_family", "os_name").agg(
-        F.count(_ONE).alias("requests"),
+        F.count(F.lit(1)).alias("requests"),
         F.count_distinct(nonempty("visitor")).alias("visitors"),
     )
     return counts.select(
@@ -274,7 +273,7 @@ def device_mix(spark: SparkSession, source) -> DataFrame:
     req = timed(report_requests(t)).select("day", "dcsId", "csUserAgent")
     lab = _agent_labels(t, req, ["device"])
     counts = lab.groupBy("day", "dcsId", "dvce_type").agg(
-        F.count(_ONE).alias("requests"),
+        F.count(F.lit(1)).alias("requests"),
         F.count(F.when(F.col("dvce_ismobile"), 1)).alias("mobile_requests"),
     )
     w = Window.partitionBy("day", "dcsId")
@@ -289,7 +288,7 @@ def robot_traffic(spark: SparkSession, source) -> DataFrame:
     req = timed(report_requests(t)).select("day", "dcsId", "csUserAgent")
     lab = _agent_labels(t, req, ["browser"])
     agg = lab.groupBy("day", "dcsId").agg(
-        F.count(_ONE).alias("requests"),
+        F.count(F.lit(1)).alias("requests"),
         F.count(F.when(F.col("br_type") == "Robot", 1)).alias("robot_requests"),
     )
     return agg.select("*", (F.col("robot_requests") / F.col("requests")).alias("robot_share"))
@@ -303,7 +302,7 @@ def unknown_agents(spark: SparkSession, source) -> DataFrame:
     req = report_requests(t)
     unknown = req.where(~U.browser_known(req, rules))
     return unknown.groupBy("csUserAgent").agg(
-        F.count(_ONE).alias("requests"),
+        F.count(F.lit(1)).alias("requests"),
         F.count_distinct("cIp").alias("addresses"),
         F.min("ts").alias("first_seen"),
         F.max("ts").alias("last_seen"),

@@ -24,7 +24,6 @@ from ..runtime import cut_lineage
 from ..sources.tables import as_tables
 from .requests import REQUESTS_SQL, nonempty, report_requests, timed, visited
 
-_ONE = F.lit(1)
 SESSION_GAP_S = 1800
 
 
@@ -37,7 +36,7 @@ def visitor_daily_summary(spark: SparkSession, source) -> DataFrame:
     """Per (visitor, day): requests, pages, sites, first and last time."""
     req = visitor_requests(spark, source)
     return req.groupBy("visitor", "day").agg(
-        F.count(_ONE).alias("requests"),
+        F.count(F.lit(1)).alias("requests"),
         F.count_distinct(nonempty("page")).alias("pages"),
         F.count_distinct("dcsId").alias("sites"),
         F.min("ts").alias("first_time"),
@@ -50,11 +49,11 @@ def visitors_per_day(spark: SparkSession, source) -> DataFrame:
     request of the whole input falls on that day."""
     req = visitor_requests(spark, source)
     # One row per (visitor, day) first; both results read it.
-    vd = req.groupBy("visitor", "day").agg(F.count(_ONE).alias("n"))
+    vd = req.groupBy("visitor", "day").agg(F.count(F.lit(1)).alias("n"))
     first = vd.groupBy("visitor").agg(F.min("day").alias("day")).groupBy("day").agg(
-        F.count(_ONE).alias("new_visitors")
+        F.count(F.lit(1)).alias("new_visitors")
     )
-    daily = vd.groupBy("day").agg(F.count(_ONE).alias("visitors"), F.sum("n").alias("requests"))
+    daily = vd.groupBy("day").agg(F.count(F.lit(1)).alias("visitors"), F.sum("n").alias("requests"))
     return daily.join(first, "day", "left").select(
         "day", "visitors", "requests", F.coalesce("new_visitors", F.lit(0)).alias("new_visitors")
     )
@@ -66,9 +65,9 @@ def visitor_retention(spark: SparkSession, source) -> DataFrame:
     req = visitor_requests(spark, source)
     vw = req.select("visitor", week_start(F.col("day")).alias("week")).distinct()
     cohort = vw.groupBy("visitor").agg(F.min("week").alias("cohort_week"))
-    sizes = cohort.groupBy("cohort_week").agg(F.count(_ONE).alias("cohort_size"))
+    sizes = cohort.groupBy("cohort_week").agg(F.count(F.lit(1)).alias("cohort_size"))
     active = vw.join(cohort, "visitor").groupBy("cohort_week", "week").agg(
-        F.count(_ONE).alias("active")
+        F.count(F.lit(1)).alias("active")
     )
     last = vw.agg(F.max("week").alias("_last"))
     grid = sizes.crossJoin(F.broadcast(last)).select(
@@ -112,7 +111,7 @@ def sessionize_visitors(spark: SparkSession, source, gap_s: int = SESSION_GAP_S)
     return s.groupBy("visitor", "session_no").agg(
         F.min("ts").alias("start_time"),
         F.max("ts").alias("end_time"),
-        F.count(_ONE).alias("requests"),
+        F.count(F.lit(1)).alias("requests"),
         F.count_distinct(nonempty("page")).alias("pages"),
     )
 
@@ -125,7 +124,7 @@ def session_entry_exit(spark: SparkSession, source, gap_s: int = SESSION_GAP_S)
     return s.groupBy("visitor", "session_no").agg(
         F.min_by("page", key).alias("entry_page"),
         F.max_by("page", key).alias("exit_page"),
-        (F.count(_ONE) == 1).alias("bounce"),
+        (F.count(F.lit(1)) == 1).alias("bounce"),
     )
 
 
@@ -154,7 +153,7 @@ def page_moves(spark: SparkSession, source, gap_s: int = SESSION_GAP_S) -> DataF
 def page_transitions(spark: SparkSession, source, gap_s: int = SESSION_GAP_S) -> DataFrame:
     """Per (dcsId, from_page, to_page): number of moves."""
     return page_moves(spark, source, gap_s).groupBy("dcsId", "from_page", "to_page").agg(
-        F.count(_ONE).alias("moves")
+        F.count(F.lit(1)).alias("moves")
     )
 
 
@@ -186,7 +185,7 @@ def page_rank(
         .distinct()
     )
     has_out = out_w.select("dcsId", F.col("src").alias("page"), F.lit(True).alias("has_out"))
-    sizes = pages.groupBy("dcsId").agg(F.count(_ONE).cast("double").alias("n"))
+    sizes = pages.groupBy("dcsId").agg(F.count(F.lit(1)).cast("double").alias("n"))
     nodes = cut_lineage(
         pages.join(sizes, "dcsId").join(has_out, ["dcsId", "page"], "left").select(
             "dcsId", "page", "n", F.coalesce("has_out", F.lit(False)).alias("has_out")
@@ -245,7 +244,7 @@ def campaign_first_touch(spark: SparkSession, source) -> DataFrame:
         req.join(first.select("visitor", "first_touch"), "visitor")
         .where(F.col("ts") >= F.col("first_touch"))
         .groupBy("visitor")
-        .agg(F.count(_ONE).alias("requests_after"))
+        .agg(F.count(F.lit(1)).alias("requests_after"))
     )
     return first.join(after, "visitor").select("visitor", "campaign", "first_touch", "requests_after")
 
@@ -254,11 +253,11 @@ def traffic_anomalies(spark: SparkSession, source, z: float = 3.0) -> DataFrame:
     """Hours whose request count is above mean + z * std of the site's
     hourly counts, hours without requests counting as zero."""
     req = timed(report_requests(as_tables(spark, source)))
-    hourly = req.groupBy("dcsId", "hour").agg(F.count(_ONE).alias("requests"))
+    hourly = req.groupBy("dcsId", "hour").agg(F.count(F.lit(1)).alias("requests"))
     span = hourly.groupBy("dcsId").agg(
         ((F.unix_seconds(F.max("hour")) - F.unix_seconds(F.min("hour"))) / 3600 + 1).alias("n_hours"),
         F.sum("requests").alias("total"),
-        F.count(_ONE).alias("busy_hours"),
+        F.count(F.lit(1)).alias("busy_hours"),
     ).select("dcsId", "n_hours", "busy_hours", (F.col("total") / F.col("n_hours")).alias("mean"))
     joined = hourly.join(span, "dcsId")
     # Two passes for a stable variance: squared deviations of busy hours,
@@ -329,7 +328,7 @@ def visitor_id_stitching(spark: SparkSession, source, max_iter: int = 100) -> Da
         label = jumped
         if changed == 0:
             break
-    sizes = label.groupBy("label").agg(F.count(_ONE).alias("group_size"))
+    sizes = label.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return label.join(sizes, "label").select("id", F.col("label").alias("person_id"), "group_size")
 
 
