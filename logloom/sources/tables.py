@@ -16,9 +16,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 TABLE_NAMES = ("access_lines", "log_files", "geo_ranges", "network_ranges", "agent_rules")
 
+# Inputs below this size may sit in one Parquet row group, which one task
+# would read and process alone; they are spread over the cluster's cores
+# with a round-robin shuffle, cheap at that size.  Larger inputs hold many
+# row groups and files and are read in parallel as they are.
+SPREAD_BELOW_BYTES = 1 << 30
+
+
+def _input_bytes(spark: SparkSession, path: str) -> int:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getContentSummary(p).getLength()
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    df = spark.read.parquet(path)
+    if name == "access_lines" and _input_bytes(spark, path) < SPREAD_BELOW_BYTES:
+        df = df.repartition(spark.sparkContext.defaultParallelism)
+    return df
 
 
 @dataclass
