@@ -31,7 +31,7 @@ def lines_df(spark, lines):
 def test_comments_and_field_counts(spark):
     lines = [
         "#Fields: date time",
-        "﻿#Software: made up",
+        "\ufeff#Software: made up",
         " #remark",
         "",
         GOOD,
