@@ -141,17 +141,17 @@ IP_NUMBER_SQL = (
     + f" THEN {_O[0]} * 16777216 + {_O[1]} * 65536 + {_O[2]} * 256 + {_O[3]} END"
 )
 
-_NUMBERED = REQUESTS_SQL + f""",
+NUMBERED_REQUESTS_SQL = REQUESTS_SQL + f""",
 nreq AS (SELECT *, {IP_NUMBER_SQL} AS n, row_number() OVER () AS rid FROM req)
 """
 
-_GEO_PICK = """
+GEO_PICK_SQL = """
 geo AS (
   SELECT r.rid, g.* FROM nreq r JOIN geo_ranges g ON r.n BETWEEN g.ip_start AND g.ip_end
   QUALIFY row_number() OVER (PARTITION BY r.rid ORDER BY g.ip_start DESC, g.ip_end, g.country_code) = 1
 )"""
 
-_NET_PICK = """
+NET_PICK_SQL = """
 net AS (
   SELECT r.rid, g.* FROM nreq r JOIN network_ranges g ON r.n BETWEEN g.ip_start AND g.ip_end
   QUALIFY row_number() OVER (PARTITION BY r.rid ORDER BY g.ip_start DESC, g.ip_end, g.isp NULLS LAST,
@@ -164,18 +164,18 @@ _GEO_COLS = """geo.country_code AS geo_country, geo.region AS geo_region, geo.ci
 _NET_COLS = """net.isp AS ip_isp, net.organization AS ip_organization, net.domain AS ip_domain,
   net.netspeed AS ip_netspeed"""
 
-GEO_ENRICH_SQL = _NUMBERED + "," + _GEO_PICK + f"""
+GEO_ENRICH_SQL = NUMBERED_REQUESTS_SQL + "," + GEO_PICK_SQL + f"""
 SELECT r.delivery_id, r.line_no, r.cIp, {_GEO_COLS}
 FROM nreq r LEFT JOIN geo USING (rid)
 """
 
-NETWORK_ENRICH_SQL = _NUMBERED + "," + _NET_PICK + f"""
+NETWORK_ENRICH_SQL = NUMBERED_REQUESTS_SQL + "," + NET_PICK_SQL + f"""
 SELECT r.delivery_id, r.line_no, r.cIp, {_NET_COLS}
 FROM nreq r LEFT JOIN net USING (rid)
 """
 
-IP_DIMENSION_SQL = _NUMBERED + """,
-ips AS (SELECT cIp, any_value(n) AS n, count(*) AS requests, min(rid) AS rid FROM nreq WHERE n IS NOT NULL GROUP BY cIp),""" + _GEO_PICK + "," + _NET_PICK + f"""
+IP_DIMENSION_SQL = NUMBERED_REQUESTS_SQL + """,
+ips AS (SELECT cIp, any_value(n) AS n, count(*) AS requests, min(rid) AS rid FROM nreq WHERE n IS NOT NULL GROUP BY cIp),""" + GEO_PICK_SQL + "," + NET_PICK_SQL + f"""
 SELECT ips.cIp, ips.n AS ip_number, {_GEO_COLS}, {_NET_COLS}, ips.requests
 FROM ips LEFT JOIN geo USING (rid) LEFT JOIN net USING (rid)
 """

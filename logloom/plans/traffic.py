@@ -18,6 +18,7 @@ from pyspark.sql.window import Window
 from ..operators import iprange
 from ..operators import useragent as U
 from ..sources.tables import as_tables
+from .enrichment import AGENT_LABELS_SQL, GEO_PICK_SQL, NET_PICK_SQL, NUMBERED_REQUESTS_SQL
 from .requests import REQUESTS_SQL, query_value_sql, byte_count, ip_number, nonempty, report_requests, requests, server_error, timed
 
 
@@ -395,3 +396,73 @@ FROM (SELECT dcsId, host, lower(regexp_extract(csReferer, '{_REF}', 1)) AS ref_h
       FROM req WHERE regexp_matches(csReferer, '{_REF}'))
 GROUP BY dcsId, ref_host
 """
+
+
+# Location and agent reports, stated with the lookups' DuckDB pieces.
+
+_DAY = "CAST(ts AS DATE)"
+
+COUNTRY_TRAFFIC_SQL = NUMBERED_REQUESTS_SQL + "," + GEO_PICK_SQL + f"""
+SELECT {_DAY} AS day, geo.country_code AS country, count(*) AS requests, {_VISITORS} AS visitors
+FROM nreq r LEFT JOIN geo USING (rid) WHERE ts IS NOT NULL GROUP BY ALL
+"""
+
+TOP_CITIES_SQL = NUMBERED_REQUESTS_SQL + "," + GEO_PICK_SQL + """
+SELECT country, CAST(rank AS INTEGER) AS rank, city, requests FROM (
+  SELECT geo.country_code AS country, geo.city AS city, count(*) AS requests,
+    row_number() OVER (PARTITION BY geo.country_code ORDER BY count(*) DESC, geo.city) AS rank
+  FROM nreq r JOIN geo USING (rid)
+  WHERE geo.country_code IS NOT NULL AND geo.city IS NOT NULL GROUP BY geo.country_code, geo.city
+) WHERE rank <= 5
+"""
+
+ISP_TRAFFIC_SQL = NUMBERED_REQUESTS_SQL + "," + NET_PICK_SQL + f"""
+SELECT net.isp AS isp, net.netspeed AS netspeed, count(*) AS requests,
+  count(DISTINCT r.cIp) AS addresses, {_VISITORS} AS visitors
+FROM nreq r LEFT JOIN net USING (rid) GROUP BY ALL
+"""
+
+GEO_COVERAGE_SQL = NUMBERED_REQUESTS_SQL + "," + GEO_PICK_SQL + "," + NET_PICK_SQL + f"""
+SELECT {_DAY} AS day, host, count(*) AS requests, count(n) AS ipv4_requests,
+  count(geo.country_code) AS geo_matched, count(net.rid) AS network_matched,
+  count(geo.country_code) / count(*) AS geo_share
+FROM nreq r LEFT JOIN geo USING (rid) LEFT JOIN net USING (rid)
+WHERE ts IS NOT NULL GROUP BY ALL
+"""
+
+BROWSER_SHARE_SQL = AGENT_LABELS_SQL + f"""
+SELECT {_DAY} AS day, br_family, br_name, count(*) AS requests,
+  count(*) / sum(count(*)) OVER (PARTITION BY {_DAY}) AS share
+FROM req JOIN labels ON req.csUserAgent = labels.agent WHERE ts IS NOT NULL
+GROUP BY {_DAY}, br_family, br_name
+"""
+
+OS_SHARE_SQL = AGENT_LABELS_SQL + f"""
+SELECT dcsId, os_family, os_name, count(*) AS requests, {_VISITORS} AS visitors,
+  count(*) / sum(count(*)) OVER (PARTITION BY dcsId) AS share
+FROM req JOIN labels ON req.csUserAgent = labels.agent GROUP BY dcsId, os_family, os_name
+"""
+
+DEVICE_MIX_SQL = AGENT_LABELS_SQL + f"""
+SELECT day, dcsId, dvce_type, requests, mobile_requests,
+  sum(mobile_requests) OVER (PARTITION BY day, dcsId) / sum(requests) OVER (PARTITION BY day, dcsId)
+    AS site_mobile_share
+FROM (
+  SELECT {_DAY} AS day, dcsId, dvce_type, count(*) AS requests,
+    count(*) FILTER (WHERE dvce_ismobile) AS mobile_requests
+  FROM req JOIN labels ON req.csUserAgent = labels.agent WHERE ts IS NOT NULL GROUP BY ALL
+)
+"""
+
+ROBOT_TRAFFIC_SQL = AGENT_LABELS_SQL + f"""
+SELECT {_DAY} AS day, dcsId, count(*) AS requests,
+  count(*) FILTER (WHERE br_type = 'Robot') AS robot_requests,
+  count(*) FILTER (WHERE br_type = 'Robot') / count(*) AS robot_share
+FROM req JOIN labels ON req.csUserAgent = labels.agent WHERE ts IS NOT NULL GROUP BY ALL
+"""
+
+UNKNOWN_AGENTS_SQL = AGENT_LABELS_SQL + """
+SELECT csUserAgent, count(*) AS requests, count(DISTINCT cIp) AS addresses,
+  min(ts) AS first_seen, max(ts) AS last_seen
+FROM req JOIN labels ON req.csUserAgent = labels.agent WHERE NOT browser_known GROUP BY ALL
+"""
