@@ -6,9 +6,9 @@ A visitor is the WT.vtid value of a request; requests without one are left
 out.  Request order within a visitor is (ts, delivery_id, line_no); rows that
 are stored twice share all three and are interchangeable.
 
-Sessions use windows partitioned by visitor: each visitor's requests are
-sorted once, inside one task, by Spark's external sorter, which spills, so a
-visitor far larger than memory is slow but still exact.  Iterative jobs (page
+Sessions are cut from windows over (visitor, hour) buckets, stitched across
+bucket edges by a small per-bucket summary, so a visitor with a large share
+of all requests is still sorted by many tasks.  Iterative jobs (page
 importance, id stitching) cut their lineage every step with a reliable
 checkpoint in the session's checkpoint folder.
 """
@@ -25,6 +25,8 @@ from ..sources.tables import as_tables
 from .requests import REQUESTS_SQL, nonempty, report_requests, timed, visited
 
 SESSION_GAP_S = 1800
+# Width of the time buckets a visitor's requests are sorted in.
+SESSION_BUCKET_S = 3600
 
 
 def visitor_requests(spark: SparkSession, source) -> DataFrame:
@@ -86,21 +88,78 @@ def _order() -> list[Column]:
     return [F.col("ts"), F.col("delivery_id"), F.col("line_no")]
 
 
-def with_sessions(req: DataFrame, gap_s: int = SESSION_GAP_S) -> DataFrame:
+def with_sessions(
+    req: DataFrame,
+    gap_s: int = SESSION_GAP_S,
+    bucket_s: int = SESSION_BUCKET_S,
+    next_cols: tuple[str, ...] = (),
+) -> DataFrame:
     """Add session_start (bool) and session_no (1-based) per visitor: a new
     session begins at a visitor's first request and after any gap longer
-    than gap_s seconds (equal times never split)."""
-    w = Window.partitionBy("visitor").orderBy(*_order())
-    prev = F.lag("ts").over(w)
-    starts = req.select(
+    than gap_s seconds (equal times never split).  With next_cols, also
+    next_<c> for each column and next_start, describing the visitor's next
+    request (NULL after the last one).
+
+    A visitor's timeline is cut into buckets of bucket_s seconds, so one
+    busy visitor is sorted by many tasks, not one.  Within a bucket a window
+    finds gaps; a per-bucket summary (first and last time, gaps inside,
+    first row) is small, and a window over the summaries of each visitor
+    decides whether a bucket's first request starts a session and how many
+    sessions came before it."""
+    gap = gap_s * 1_000_000
+    rows = req.withColumn("_b", F.floor(F.unix_seconds("ts") / bucket_s))
+    wb = Window.partitionBy("visitor", "_b").orderBy(*_order())
+    running = wb.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    prev = F.lag("ts").over(wb)
+    local = rows.select(
+        "*",
+        prev.alias("_prev"),
+        F.lead("ts").over(wb).alias("_next_ts"),
+        *[F.lead(c).over(wb).alias(f"_next_{c}") for c in next_cols],
+    ).withColumn("_inner", F.col("_prev").isNotNull() & (F.unix_micros("ts") - F.unix_micros("_prev") > gap))
+    local = local.withColumn("_inner_run", F.sum(F.col("_inner").cast("int")).over(running))
+    key = F.struct(*_order())
+    summary = local.groupBy("visitor", "_b").agg(
+        F.min("ts").alias("_first"),
+        F.max("ts").alias("_last"),
+        F.count(F.when(F.col("_inner"), 1)).alias("_inner_n"),
+        *[F.min_by(c, key).alias(f"_first_{c}") for c in next_cols],
+    )
+    wv = Window.partitionBy("visitor").orderBy("_b")
+    prev_last = F.lag("_last").over(wv)
+    summary = summary.select(
         "*",
-        (prev.isNull() | (F.unix_micros("ts") - F.unix_micros(prev) > gap_s * 1_000_000)).alias(
-            "session_start"
-        ),
+        (prev_last.isNull() | (F.unix_micros("_first") - F.unix_micros(prev_last) > gap)).alias("_first_start"),
     )
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return starts.select(
-        "*", F.sum(F.col("session_start").cast("int")).over(running).cast("int").alias("session_no")
+    before = wv.rowsBetween(Window.unboundedPreceding, -1)
+    summary = summary.select(
+        "visitor", "_b", "_first_start",
+        F.coalesce(
+            F.sum(F.col("_inner_n") + F.col("_first_start").cast("long")).over(before), F.lit(0)
+        ).alias("_offset"),
+        F.lead("_first_start").over(wv).alias("_nb_start"),
+        *[F.lead(f"_first_{c}").over(wv).alias(f"_nb_{c}") for c in next_cols],
+    )
+    j = local.join(summary, ["visitor", "_b"])
+    start = F.when(F.col("_prev").isNull(), F.col("_first_start")).otherwise(F.col("_inner"))
+    session_no = F.col("_offset") + F.col("_first_start").cast("int") + F.col("_inner_run")
+    extra = []
+    if next_cols:
+        in_bucket = F.col("_next_ts").isNotNull()
+        extra = [
+            F.when(in_bucket, F.unix_micros("_next_ts") - F.unix_micros("ts") > gap)
+            .otherwise(F.col("_nb_start"))
+            .alias("next_start"),
+            *[
+                F.when(in_bucket, F.col(f"_next_{c}")).otherwise(F.col(f"_nb_{c}")).alias(f"next_{c}")
+                for c in next_cols
+            ],
+        ]
+    return j.select(
+        *[F.col(c) for c in req.columns],
+        start.alias("session_start"),
+        session_no.cast("int").alias("session_no"),
+        *extra,
     )
 
 
@@ -134,20 +193,13 @@ def page_moves(spark: SparkSession, source, gap_s: int = SESSION_GAP_S) -> DataF
     req = visitor_requests(spark, source).select(
         "visitor", "ts", "delivery_id", "line_no", "page", "dcsId"
     )
-    s = with_sessions(req, gap_s)
-    w = Window.partitionBy("visitor").orderBy(*_order())
-    nxt = s.select(
-        "dcsId", "page",
-        F.lead("page").over(w).alias("to_page"),
-        F.lead("dcsId").over(w).alias("to_site"),
-        F.lead("session_start").over(w).alias("to_start"),
-    )
-    return nxt.where(
-        (F.col("to_start") == F.lit(False))
-        & (F.col("dcsId") == F.col("to_site"))
+    s = with_sessions(req, gap_s, next_cols=("page", "dcsId"))
+    return s.where(
+        (F.col("next_start") == F.lit(False))
+        & (F.col("dcsId") == F.col("next_dcsId"))
         & (F.col("page") != "")
-        & (F.col("to_page") != "")
-    ).select("dcsId", F.col("page").alias("from_page"), "to_page")
+        & (F.col("next_page") != "")
+    ).select("dcsId", F.col("page").alias("from_page"), F.col("next_page").alias("to_page"))
 
 
 def page_transitions(spark: SparkSession, source, gap_s: int = SESSION_GAP_S) -> DataFrame:

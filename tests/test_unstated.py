@@ -195,3 +195,15 @@ def test_top_cities_and_geo_coverage_agree(spark, sf):
     geo = iprange.geo_enrich(req, t.geo_ranges)
     assert cov[0] == req.count()
     assert cov[1] == geo.where(F.col("geo_country").isNotNull()).count()
+
+
+@pytest.mark.parametrize("bucket_s", [60, 3600])
+def test_session_buckets_do_not_change_sessions(spark, sf, bucket_s):
+    req = visitors.visitor_requests(spark, sf).select("visitor", "ts", "delivery_id", "line_no", "page", "dcsId")
+    cols = ["visitor", "ts", "delivery_id", "line_no", "session_start", "session_no", "next_start", "next_page", "next_dcsId"]
+
+    def run(b):
+        s = visitors.with_sessions(req, bucket_s=b, next_cols=("page", "dcsId")).select(*cols)
+        return sorted(map(tuple, s.collect()), key=repr)
+
+    assert run(bucket_s) == run(10**9)
