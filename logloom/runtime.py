@@ -13,14 +13,15 @@ def scratch_root(spark: SparkSession) -> str:
 
     Output that must outlive one task (streaming state, round trips of
     written files, cut lineage) goes below it, never to a machine-local
-    temporary folder."""
-    root = spark.sparkContext.getCheckpointDir()
+    temporary folder.  When the session names none, a folder below the
+    session's warehouse (shared storage on a cluster) is used and set as
+    the checkpoint folder."""
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_logloom_checkpoints"
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
@@ -43,4 +44,5 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise df in the checkpoint folder and start a fresh plan from it,
     so iterative jobs do not grow their plans without bound and survive the
     loss of executors."""
+    scratch_root(df.sparkSession)
     return df.checkpoint(eager=True)
