@@ -1,25 +1,27 @@
-"""Session-level helpers: the shared scratch folder and size-checked broadcasts."""
+"""Session-level helpers: the shared scratch folder and stored intermediate tables."""
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def scratch_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as the session names it.
+    """The shared checkpoint folder that the session names in spark.checkpoint.dir.
 
     Output that must outlive one task (streaming state, round trips of
-    written files, cut lineage) goes below it, never to a machine-local
-    temporary folder.  When the session names none, a folder below the
-    session's warehouse (shared storage on a cluster) is used and set as
-    the checkpoint folder."""
+    written files, stored intermediate tables) goes below it.  A session
+    that runs on this machine alone may leave it unset and gets a new
+    temporary folder; on a cluster an unset folder is an error, as executors
+    couldn't read each other's files."""
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_logloom_checkpoints"
+        if not sc.master.startswith("local[") and sc.master != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        root = tempfile.mkdtemp(prefix="logloom-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
@@ -30,14 +32,25 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{scratch_root(spark)}/{name}-{uuid.uuid4().hex}"
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast hint only when the table is proven to hold at most max_rows
-    rows; otherwise the join is left to a shuffle (and adaptive execution).
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """df written once as Parquet below the scratch root and read back.
 
-    The check counts at most max_rows + 1 rows, so use it only on lookup-sized
-    inputs whose scan is cheap."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    Cuts the lineage: later steps and retried tasks read the files instead of
+    computing df again.  The files go when the application ends."""
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(hadoop_path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """name, or name with underscores before it until df has no such column."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = "_" + name
+    return name
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
