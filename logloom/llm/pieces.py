@@ -15,7 +15,9 @@ exactly one chain of such neighbours reaches every prefix."""
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterable, Iterator
+from functools import cache
 from os.path import commonprefix
 
 import numpy as np
@@ -28,8 +30,9 @@ from logloom.llm.arrow import slices, table, tokenizer_file
 from logloom.runtime import free_name
 
 MARK = "▁"
-#: Words and pairs of pieces that a task remembers before it starts afresh.
-REMEMBERED = 400_000
+#: Words, and pairs of pieces, that a worker remembers.  Beyond that it keeps
+#: the words of the texts at hand and starts the pairs afresh.
+REMEMBERED = 500_000
 #: Letters by which the pieces that can end at a place are looked up.
 TAIL = 4
 
@@ -58,7 +61,7 @@ class Vocabulary:
             bytes([int(names[i][3:5], 16)]) if model.is_byte(i) else b"" if i in special else names[i].replace(MARK, " ").encode()
             for i in range(n)
         ]
-        self.words: dict[str, np.ndarray] = {}
+        self.words: dict[str, bytes] = {}
         self.pairs: dict[tuple[str, str], bool] = {}
         # A character in no piece stops every merge, and so does a mark after another character.
         breaks = "" if any("\n" in p for p in self.ids) else "\n"
@@ -153,23 +156,22 @@ class Vocabulary:
             total.append(score)
         return _chain(last)
 
-    def _numbers(self, pieces: list[str]) -> list[int]:
+    def _numbers(self, pieces: list[str]) -> bytes:
         numbers = []
         for piece in pieces:
             known = self.ids.get(piece)
             numbers += [known] if known is not None else [self.byte_ids[b] for b in piece.encode()]
-        return numbers
+        return array("i", numbers).tobytes()
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text."""
         cut = [self.word.findall(MARK + t.replace(" ", MARK)) if t else [] for t in texts]
-        new = {w for words in cut for w in words}.difference(self.words)
-        if len(self.words) + len(new) > REMEMBERED:
-            self.words = {}
-            new = {w for words in cut for w in words}
-        self.learn(new)
-        known = self.words
-        return [np.array([i for w in words for i in known[w]], dtype=np.int32) for words in cut]
+        wanted = {w for words in cut for w in words}
+        if len(self.words) + len(wanted) > REMEMBERED:
+            self.words = {w: self.words[w] for w in wanted if w in self.words}
+        self.learn(wanted.difference(self.words))
+        known = self.words.__getitem__
+        return [np.frombuffer(b"".join(map(known, words)), dtype=np.int32) for words in cut]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that ids stand for."""
@@ -185,6 +187,12 @@ def _chain(last: list[str]) -> list[str]:
     return pieces[::-1]
 
 
+@cache
+def vocabulary(file: str) -> Vocabulary:
+    """One vocabulary a worker, so that later tasks know the words of earlier ones."""
+    return Vocabulary(file)
+
+
 def encode_pieces(docs: DataFrame, model: str, column: str) -> DataFrame:
     """docs with the ids of each whole text in column (array of int).
 
@@ -193,10 +201,10 @@ def encode_pieces(docs: DataFrame, model: str, column: str) -> DataFrame:
     docs = docs.withColumn(column, F.lit(None).cast("array<int>"))
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = Vocabulary(model)
+        known = vocabulary(model)
         for batch in batches:
             for rows, texts in slices(batch):
-                ids = vocabulary.encode([t.decode() for t in texts])
+                ids = known.encode([t.decode() for t in texts])
                 place = rows.schema.get_field_index(column)
                 offsets = np.cumsum([0, *map(len, ids)]).astype(np.int32)
                 values = pa.ListArray.from_arrays(offsets, np.concatenate(ids))
@@ -213,10 +221,10 @@ def decode_pieces(encoded: DataFrame, model: str, ids: str, column: str) -> Data
     encoded = encoded.withColumn(column, F.lit(None).cast("string"))
 
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = Vocabulary(model)
+        known = vocabulary(model)
         for batch in batches:
             texts = [
-                vocabulary.decode(own.values.to_numpy()) if own.is_valid else None for own in batch.column(ids)
+                known.decode(own.values.to_numpy()) if own.is_valid else None for own in batch.column(ids)
             ]
             place = batch.schema.get_field_index(column)
             yield batch.set_column(place, batch.schema.field(place), pa.array(texts, type=batch.schema.field(place).type))

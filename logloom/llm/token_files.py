@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +25,8 @@ from logloom.runtime import scratch_path
 END_ID = 1
 BLOCK_IDS = 4096
 SHARD_IDS = 1 << 18
-#: Word pieces that a task remembers before it starts afresh.
-REMEMBERED = 400_000
+#: Words that a worker remembers; beyond that it keeps those of the texts at hand.
+REMEMBERED = 500_000
 
 #: Ids in a word and bits an id, by selector.  The last is the escape: one id of 32 bits.
 SELECTORS = [(60, 1), (30, 2), (20, 3), (15, 4), (12, 5), (10, 6), (8, 7), (7, 8), (6, 10), (5, 12), (4, 15), (3, 20), (2, 30), (1, 32)]
@@ -36,28 +37,30 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
     Each word takes as many of the next ids as one selector fits; a word
     never crosses into the next block."""
-    ids = ids.astype(np.uint64)
     n = len(ids)
-    places = np.arange(n)
-    left = BLOCK_IDS - places % BLOCK_IDS
-    left = np.minimum(left, n - places)
-    fits = np.full(n, len(SELECTORS) - 1)
-    for s in range(len(SELECTORS) - 2, -1, -1):
-        count, bits = SELECTORS[s]
-        wide = np.concatenate(([0], np.cumsum(ids >= np.uint64(1 << bits))))
-        fits[(wide[np.minimum(places + count, n)] == wide[:n]) & (left >= count)] = s
-    step = np.array([c for c, _ in SELECTORS])[fits]
-    starts, at, steps = [], 0, step.tolist()
+    # For each id the first selector wide enough for it, a row a block.
+    level = np.full(-(-n // BLOCK_IDS) * BLOCK_IDS, 255, dtype=np.uint8)
+    level[:n] = sum((ids >= np.uint64(1 << bits)).view(np.uint8) for _, bits in SELECTORS[:-1])
+    most = np.pad(level.reshape(-1, BLOCK_IDS), ((0, 0), (0, SELECTORS[0][0])), constant_values=255)
+    fits = np.full(most.shape, len(SELECTORS) - 1, dtype=np.uint8)
+    size = 1
+    for s, (count, _) in reversed(list(enumerate(SELECTORS[:-1]))):
+        # From the greatest level of `size` ids to that of `count`, at most twice as many.
+        most[:, : size - count or None] = np.maximum(most[:, : size - count or None], most[:, count - size :])
+        size = count
+        fits[most <= s] = s
+    fits = fits[:, :BLOCK_IDS].ravel()[:n]
+    starts, at, steps = [], 0, np.array([c for c, _ in SELECTORS])[fits].tolist()
     while at < n:
         starts.append(at)
         at += steps[at]
     starts = np.array(starts, dtype=np.int64)
-    chosen = fits[starts] if n else np.zeros(0, dtype=np.int64)
+    chosen = fits[starts].astype(np.int64)
     words = chosen.astype(np.uint64) << np.uint64(60)
     for s, (count, bits) in enumerate(SELECTORS):
         own = np.flatnonzero(chosen == s)
         for k in range(count if len(own) else 0):
-            words[own] |= ids[starts[own] + k] << np.uint64(k * bits)
+            words[own] |= ids[starts[own] + k].astype(np.uint64) << np.uint64(k * bits)
     return words, np.searchsorted(starts, np.arange(0, n, BLOCK_IDS))
 
 
@@ -75,29 +78,73 @@ def unpack(words: np.ndarray) -> np.ndarray:
 
 
 class _Encoder:
-    """Ids of whole texts.
+    """Ids of whole texts, as 32-bit little-endian numbers.
 
-    A vocabulary with word ends drops white space and never joins two words,
-    so the pieces between spaces are encoded once each and remembered; any
-    other vocabulary sees each text whole."""
+    A vocabulary with word ends that drops case and white space never joins
+    two words, so each distinct word is encoded once and remembered.  Texts
+    with the string of a special token, and all texts of other vocabularies,
+    are encoded whole."""
 
     def __init__(self, file: str):
         self.tokenizer = Tokenizer.from_file(file)
-        self.by_piece = bool(json.loads(self.tokenizer.to_str())["model"].get("end_of_word_suffix"))
-        self.known: dict[str, list[int]] = {}
-
-    def __call__(self, texts: list[str]) -> list[np.ndarray]:
-        if not self.by_piece:
-            return [np.array(e.ids, dtype=np.uint32) for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
-        pieces = [t.split(" ") for t in texts]
-        new = list({p for own in pieces for p in own}.difference(self.known))
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known = {}
-            new = list({p for own in pieces for p in own})
-        for p, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[p] = e.ids
-        known = self.known
-        return [np.array([i for p in own for i in known[p]], dtype=np.uint32) for own in pieces]
+        vocabulary = self.tokenizer.get_vocab()
+        self.special = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        suffix = json.loads(self.tokenizer.to_str())["model"].get("end_of_word_suffix")
+        self.by_word = bool(suffix) and self._whole("Ab.C, d") == b"".join(map(self._whole, ["ab", ".", "c", ",", "d"]))
+        self.ends = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.ends[[i for t, i in vocabulary.items() if suffix and t.endswith(suffix)]] = True
+        self.known: dict[bytes, bytes] = {}
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
+
+    def _whole(self, text: str) -> bytes:
+        return self._ids(text).tobytes()
+
+    def __call__(self, texts: list[bytes]) -> list[bytes]:
+        cut: list[list[bytes] | None] = []
+        for text in texts:
+            lower = text.lower()
+            cut.append(lower.split() if self.by_word and not any(t in lower for t in self.special) else None)
+        wanted = {w for words in cut if words for w in words}
+        if len(self.known) + len(wanted) > REMEMBERED:
+            self.known = {w: self.known[w] for w in wanted if w in self.known}
+        self._learn(wanted.difference(self.known))
+        known = self.known.__getitem__
+        return [self._whole(t.decode()) if words is None else b"".join(map(known, words)) for t, words in zip(texts, cut)]
+
+    def _learn(self, words: set[bytes]) -> None:
+        """Encode words, those of letters alone in one go."""
+        letters, marked, others = [], [], []
+        for word in words:
+            text = word.decode()
+            if text.isalpha():
+                letters.append(word)
+            elif text[-1] in ".,!?;:" and text[:-1].isalpha():  # a letter and a mark never share an id
+                marked.append(word)
+            else:
+                others.append(word)
+        letters = list({*letters, *(w[:-1] for w in marked)}.difference(self.known))
+        ids = self._ids(b" ".join(letters).decode())
+        ends = (np.flatnonzero(self.ends[ids]) + 1) * 4
+        if len(ends) == len(letters):
+            data, start = ids.tobytes(), 0
+            for word, end in zip(letters, ends.tolist()):
+                self.known[word] = data[start:end]
+                start = end
+        else:
+            others += letters
+        for word in others:
+            self.known[word] = self._whole(word.decode())
+        marks = {w[-1:]: self._whole(w[-1:].decode()) for w in marked}
+        for word in marked:
+            self.known[word] = self.known[word[:-1]] + marks[word[-1:]]
+
+
+@cache
+def _encoder(file: str) -> _Encoder:
+    """One encoder a worker, so that later tasks know the words of earlier ones."""
+    return _Encoder(file)
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_ID) -> None:
@@ -117,16 +164,17 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, before, size = _Encoder(tokenizer), 0, 0
+        encoder, before, size = _encoder(tokenizer), 0, 0
         doc_ids: list = []
-        ids: list[np.ndarray] = []
+        ids: list[bytes] = []
+        end = end_id.to_bytes(4, "little")
         for batch in batches:
             id_arrow = batch.schema.field("doc_id").type
             for rows, values in slices(batch):
-                for doc_id, own in zip(rows.column("doc_id").to_pylist(), encoder([v.decode() for v in values])):
+                for doc_id, own in zip(rows.column("doc_id").to_pylist(), encoder(values)):
                     doc_ids.append(doc_id)
-                    ids.append(np.append(own, np.uint32(end_id)))
-                    size += len(ids[-1])
+                    ids.append(own + end)
+                    size += len(ids[-1]) // 4
                     if size >= SHARD_IDS:
                         yield _shard(before, doc_ids, ids, id_arrow)
                         before, size, doc_ids, ids = before + size, 0, [], []
@@ -139,11 +187,11 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     shards.select(F.spark_partition_id().alias("part"), "*").write.parquet(path)
 
 
-def _shard(before: int, doc_ids: list, ids: list[np.ndarray], id_type: pa.DataType) -> pa.RecordBatch:
-    words, blocks = pack(np.concatenate(ids))
+def _shard(before: int, doc_ids: list, ids: list[bytes], id_type: pa.DataType) -> pa.RecordBatch:
+    words, blocks = pack(np.frombuffer(b"".join(ids), dtype="<u4"))
     return pa.RecordBatch.from_arrays(
         [
-            pa.array([before]), pa.array([doc_ids], pa.list_(id_type)), pa.array([[len(x) for x in ids]], pa.list_(pa.int64())),
+            pa.array([before]), pa.array([doc_ids], pa.list_(id_type)), pa.array([[len(x) // 4 for x in ids]], pa.list_(pa.int64())),
             pa.array([words.astype("<u8").tobytes()]), pa.array([blocks.tolist()], pa.list_(pa.int64())),
         ],
         ["before", "doc_ids", "n_tokens", "words", "blocks"],
