@@ -10,6 +10,7 @@ block, and whole shards are decoded with a few array operations a selector."""
 from __future__ import annotations
 
 import json
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import cache
 
@@ -134,8 +135,9 @@ class _Encoder:
                 start = end
         else:
             others += letters
-        for word in others:
-            self.known[word] = self._whole(word.decode())
+        found = self.tokenizer.encode_batch_fast([w.decode() for w in others], add_special_tokens=False)
+        for word, encoded in zip(others, found):
+            self.known[word] = array("I", encoded.ids).tobytes()
         marks = {w[-1:]: self._whole(w[-1:].decode()) for w in marked}
         for word in marked:
             self.known[word] = self.known[word[:-1]] + marks[word[-1:]]
