@@ -18,7 +18,6 @@ import re
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import cache
-from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +35,10 @@ REMEMBERED = 500_000
 #: Letters by which the pieces that can end at a place are looked up.
 TAIL = 4
 
+_LETTERS = "[A-Za-zÀ-ÖØ-öø-ɏ]"
+_PUNCTUATION = '[.,!?;:*#$%&)"]'
+_LETTER_END = _LETTERS + _PUNCTUATION
+
 
 class Vocabulary:
     """The pieces of a SentencePiece model file.
@@ -65,7 +68,9 @@ class Vocabulary:
         self.pairs: dict[tuple[str, str], bool] = {}
         # A character in no piece stops every merge, and so does a mark after another character.
         breaks = "" if any("\n" in p for p in self.ids) else "\n"
-        self.word = re.compile(f"{MARK}*[^{MARK}{breaks}]+|{MARK}+|\n")
+        # Nor do letters merge with punctuation after them, unless some piece holds both.
+        apart = "" if any(re.search(_LETTER_END, p) for p in self.ids) else f"{MARK}?{_LETTERS}++(?={_PUNCTUATION})|"
+        self.word = re.compile(f"{apart}{MARK}*[^{MARK}{breaks}]+|{MARK}+|\n")
 
     def _merges_pairs(self, model: SentencePieceProcessor) -> bool:
         """True for a byte-pair vocabulary, whose scores only rank the merges."""
@@ -139,7 +144,11 @@ class Vocabulary:
             if word.startswith(MARK * 2):  # runs of marks have equal scores, which only merging in order settles
                 self.words[word] = self._numbers(self.merged(word) if self.merges else self._best(word))
                 continue
-            shared = len(commonprefix((before, word)))
+            shared = 0
+            for a, b in zip(before, word):
+                if a != b:
+                    break
+                shared += 1
             del last[shared + 1 :], total[shared + 1 :]
             for n in range(shared + 1, len(word) + 1):
                 piece, score = self._last_piece(word[:n], last, total)
@@ -157,10 +166,10 @@ class Vocabulary:
         return _chain(last)
 
     def _numbers(self, pieces: list[str]) -> bytes:
-        numbers = []
-        for piece in pieces:
-            known = self.ids.get(piece)
-            numbers += [known] if known is not None else [self.byte_ids[b] for b in piece.encode()]
+        numbers = list(map(self.ids.get, pieces))
+        if None in numbers:
+            known = [[self.ids[p]] if p in self.ids else [self.byte_ids[b] for b in p.encode()] for p in pieces]
+            numbers = [i for own in known for i in own]
         return array("i", numbers).tobytes()
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:

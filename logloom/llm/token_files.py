@@ -27,7 +27,7 @@ END_ID = 1
 BLOCK_IDS = 4096
 SHARD_IDS = 1 << 18
 #: Words that a worker remembers; beyond that it keeps those of the texts at hand.
-REMEMBERED = 500_000
+REMEMBERED = 1_000_000
 
 #: Ids in a word and bits an id, by selector.  The last is the escape: one id of 32 bits.
 SELECTORS = [(60, 1), (30, 2), (20, 3), (15, 4), (12, 5), (10, 6), (8, 7), (7, 8), (6, 10), (5, 12), (4, 15), (3, 20), (2, 30), (1, 32)]
@@ -78,6 +78,9 @@ def unpack(words: np.ndarray) -> np.ndarray:
     return ids
 
 
+_MARKS = b".,!?;:*#$%&()"
+
+
 class _Encoder:
     """Ids of whole texts, as 32-bit little-endian numbers.
 
@@ -115,32 +118,36 @@ class _Encoder:
         return [self._whole(t.decode()) if words is None else b"".join(map(known, words)) for t, words in zip(texts, cut)]
 
     def _learn(self, words: set[bytes]) -> None:
-        """Encode words, those of letters alone in one go."""
-        letters, marked, others = [], [], []
+        """Encode words, those of letters alone in one go.
+
+        Letters and marks after them never share an id, so they are learnt
+        apart; a mark and what follows it might."""
+        letters, tails, others = set(), [], []
         for word in words:
-            text = word.decode()
-            if text.isalpha():
-                letters.append(word)
-            elif text[-1] in ".,!?;:" and text[:-1].isalpha():  # a letter and a mark never share an id
-                marked.append(word)
-            else:
+            stem = word.rstrip(_MARKS)
+            if not stem.decode(errors="replace").isalpha():
                 others.append(word)
-        letters = list({*letters, *(w[:-1] for w in marked)}.difference(self.known))
-        ids = self._ids(b" ".join(letters).decode())
+            elif len(stem) == len(word):
+                letters.add(word)
+            else:
+                letters.add(stem)
+                tails.append((word, stem, word[len(stem) :]))
+        joined = list(letters.difference(self.known))
+        ids = self._ids(b" ".join(joined).decode())
         ends = (np.flatnonzero(self.ends[ids]) + 1) * 4
-        if len(ends) == len(letters):
+        if len(ends) == len(joined):
             data, start = ids.tobytes(), 0
-            for word, end in zip(letters, ends.tolist()):
+            for word, end in zip(joined, ends.tolist()):
                 self.known[word] = data[start:end]
                 start = end
         else:
-            others += letters
+            others += joined
+        others += {tail for *_, tail in tails}
         found = self.tokenizer.encode_batch_fast([w.decode() for w in others], add_special_tokens=False)
         for word, encoded in zip(others, found):
             self.known[word] = array("I", encoded.ids).tobytes()
-        marks = {w[-1:]: self._whole(w[-1:].decode()) for w in marked}
-        for word in marked:
-            self.known[word] = self.known[word[:-1]] + marks[word[-1:]]
+        for word, stem, tail in tails:
+            self.known[word] = self.known[stem] + self.known[tail]
 
 
 @cache
