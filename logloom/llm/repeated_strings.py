@@ -47,9 +47,13 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return values, np.cumprod(up), np.cumprod(down)
 
 
+def _gram_bytes(min_bytes: int) -> int:
+    return max(1, min_bytes // 3)
+
+
 def _least_grams(data: np.ndarray, min_bytes: int) -> np.ndarray:
     """For each place with min_bytes bytes from it, the least hash of the grams in them."""
-    gram = max(1, min_bytes // 3)
+    gram = _gram_bytes(min_bytes)
     values, up, down = _powers(BLOCK + min_bytes)
     total = np.cumsum(values[data] * up[: len(data)])
     hashes = total[gram - 1 :].copy()
@@ -112,7 +116,8 @@ def _may_repeat(covered: bytes, n: int, min_bytes: int) -> bool:
 
     Equal strings that overlap make the text between them periodic, so the
     bytes that all strings share stand there once more, a period earlier."""
-    return n > 1 and (n > min_bytes // 2 or covered.find(covered[n - 1 : min_bytes]) < n - 1)
+    most = min_bytes - _gram_bytes(min_bytes) + 1  # places around one copy of a gram
+    return n > 1 and (n > most or covered.find(covered[n - 1 : min_bytes]) < n - 1)
 
 
 def _suffix_ranks(data: np.ndarray, min_bytes: int) -> tuple[np.ndarray, int]:
@@ -140,21 +145,22 @@ def _smaller_before(positions: np.ndarray) -> np.ndarray:
     return found
 
 
-def earlier_matches(data: np.ndarray, places: np.ndarray, positions: np.ndarray, min_bytes: int) -> np.ndarray:
+def matches(data: np.ndarray, places: np.ndarray, positions: np.ndarray, min_bytes: int, keep_first: bool) -> np.ndarray:
     """Which of the places in data begin a string of min_bytes bytes that also
-    begins at one of them with a smaller position."""
+    begins at one of them with a smaller position, or without keep_first at
+    any other of them."""
     rank, size = _suffix_ranks(data, min_bytes)
     head, tail = rank[places], rank[places + min_bytes - size]
     order = np.lexsort((positions, tail, head))
-    head, tail, sorted_positions = head[order], tail[order], positions[order]
-    n = len(order)
-    previous = _smaller_before(sorted_positions)
-    following = n - 1 - _smaller_before(sorted_positions[::-1])[::-1]
-    matched = np.zeros(n, dtype=bool)
-    for other, exists in ((previous, previous >= 0), (following, following < n)):
-        at = np.flatnonzero(exists)
-        matched[at] |= (head[at] == head[other[at]]) & (tail[at] == tail[other[at]])
-    result = np.empty(n, dtype=bool)
+    head, tail, positions = head[order], tail[order], positions[order]
+    matched = np.zeros(len(order), dtype=bool)
+    for direction in (positions,) if keep_first else (positions, -positions):
+        previous = _smaller_before(direction)
+        following = len(order) - 1 - _smaller_before(direction[::-1])[::-1]
+        for other, exists in ((previous, previous >= 0), (following, following < len(order))):
+            at = np.flatnonzero(exists)
+            matched[at] |= (head[at] == head[other[at]]) & (tail[at] == tail[other[at]])
+    result = np.empty(len(order), dtype=bool)
     result[order] = matched
     return result
 
@@ -183,9 +189,7 @@ def _sort_grams(min_bytes: int, keep_first: bool):
         start = np.repeat(np.array([r["start"] for r in runs]), n) + within
         positions = np.empty(len(doc), dtype=np.int64)
         positions[np.lexsort((start, doc))] = np.arange(len(doc))
-        matched = earlier_matches(data, places, positions, min_bytes)
-        if not keep_first:
-            matched |= earlier_matches(data, places, -positions, min_bytes)
+        matched = matches(data, places, positions, min_bytes, keep_first)
         return _spans(doc[matched], start[matched], min_bytes)
 
     def sort(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
