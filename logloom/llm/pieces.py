@@ -23,15 +23,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 from sentencepiece import SentencePieceProcessor
 
 from logloom.llm.arrow import slices, table, tokenizer_file
-from logloom.runtime import free_name
 
 MARK = "▁"
-#: Words, and pairs of pieces, that a worker remembers.  Beyond that it keeps
-#: the words of the texts at hand and starts the pairs afresh.
-REMEMBERED = 500_000
+#: Words that a worker remembers; beyond that it keeps those of the texts at hand.
+REMEMBERED = 300_000
+#: Pairs of pieces, and endings, that it remembers before it starts afresh.
+REMEMBERED_PARTS = 200_000
 #: Letters by which the pieces that can end at a place are looked up.
 TAIL = 4
 
@@ -87,7 +88,7 @@ class Vocabulary:
 
     def _sizes(self, tail: str) -> list[int]:
         """The lengths, longest first, of pieces that may end where tail ends."""
-        if len(self.sizes) >= REMEMBERED:
+        if len(self.sizes) >= REMEMBERED_PARTS:
             self.sizes.clear()
         short = [k for k in range(len(tail), 0, -1) if tail[-k:] in self.scores]
         self.sizes[tail] = sorted(self.long.get(tail, ()), reverse=True) + short
@@ -108,7 +109,7 @@ class Vocabulary:
     def _may_follow(self, left: str, right: str) -> bool:
         known = self.pairs.get((left, right))
         if known is None:
-            if len(self.pairs) >= REMEMBERED:
+            if len(self.pairs) >= REMEMBERED_PARTS:
                 self.pairs.clear()
             known = self.pairs[left, right] = self.merged(left + right) == [left, right]
         return known
@@ -243,12 +244,26 @@ def decode_pieces(encoded: DataFrame, model: str, ids: str, column: str) -> Data
 
 def encoded_and_decoded(docs: DataFrame, model: str) -> DataFrame:
     """docs with their piece ids, how many there are, and whether decoding
-    them gives the text again.  Columns are named piece_ids, n_pieces and
-    round_trip; columns of docs with these names are replaced."""
-    decoded = free_name(docs, "decoded")
-    both = decode_pieces(encode_pieces(docs, model, "piece_ids"), model, "piece_ids", decoded)
-    same = F.col(decoded) == F.coalesce("text", F.lit(""))
-    return both.withColumns({"n_pieces": F.size("piece_ids").cast("long"), "round_trip": same}).drop(decoded)
+    them gives the text again (an empty one for null).  Columns are named
+    piece_ids, n_pieces and round_trip; columns of docs with these names are
+    replaced."""
+    docs = docs.drop("piece_ids", "n_pieces", "round_trip")
+    schema = StructType([*docs.schema.fields]).add("piece_ids", ArrayType(IntegerType())).add("n_pieces", "long").add("round_trip", "boolean")
+
+    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = vocabulary(model)
+        for batch in batches:
+            for rows, values in slices(batch):
+                texts = [v.decode() for v in values]
+                ids = known.encode(texts)
+                offsets = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+                same = [known.decode(own) == text for own, text in zip(ids, texts)]
+                yield pa.RecordBatch.from_arrays(
+                    [*rows.columns, pa.ListArray.from_arrays(offsets, np.concatenate(ids)), pa.array(np.diff(offsets), pa.int64()), pa.array(same)],
+                    schema.names,
+                )
+
+    return docs.mapInArrow(encode, schema)
 
 
 def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
