@@ -6,7 +6,7 @@ with each '+' read as a space (a log field cannot hold a space).  The
 matching rule with the lowest priority, then the lowest rule_id, applies.
 
 The rule table is a small, fixed-size lookup.  It is read once (with a proven
-row bound) and turned into one CASE expression per kind, so classification
+row bound) and turned into one flat expression per kind, so classification
 runs inside whole-stage codegen on every executor with no join and no
 shuffle.
 """
@@ -32,17 +32,30 @@ def agent_text(agent: Column) -> Column:
     return F.translate(agent, "+", " ")
 
 
-def version_after(text: Column, marker: str | None) -> Column:
+def version_after(text: Column, marker: Column) -> Column:
     """The run of digits and '.' right after the first occurrence of marker;
     '' when the marker is NULL, absent or the run holds no digit."""
-    if marker is None:
-        return F.lit("")
-    pos = F.instr(text, marker)
-    rest = text.substr(pos + F.lit(len(marker)), F.length(text) + F.lit(1))
+    pos = F.position(marker, text)
+    rest = F.substring(text, pos + F.length(marker), F.length(text) + F.lit(1))
     run = F.regexp_extract(rest, r"^[0-9.]*", 0)
     return F.when((pos > 0) & run.rlike("[0-9]"), run).otherwise(F.lit(""))
 
 
+def _first_match(rules: tuple[Row, ...], text: Column) -> Column:
+    """The position of the first rule whose token occurs in text, or NULL."""
+    return F.coalesce(*[F.when(text.contains(r["token"]), F.lit(i)) for i, r in enumerate(rules)], F.lit(None).cast("int"))
+
+
+def _labels(rules: tuple[Row, ...], name: str, kind: str = "string") -> Column:
+    """That field of every rule, to be looked up by position."""
+    return F.array(*[F.lit(r[name]).cast(kind) for r in rules]).cast(f"array<{kind}>")
+
+
+def _by_first_match(rules: tuple[Row, ...], text: Column, use) -> Column:
+    """use(position), with the position worked out once for all labels."""
+    return F.transform(F.array(_first_match(rules, text)), use)[0]
+
+
 def browser_name(family: Column, version: Column) -> Column:
     """Family, plus a space and the major version when there is a version."""
     return F.when(
@@ -77,48 +90,36 @@ class AgentRules:
     # Each classifier returns one struct column of the kind's output fields.
 
     def browser_struct(self, text: Column) -> Column:
-        out = F.struct(
-            F.lit(UNKNOWN).alias("br_name"), F.lit(UNKNOWN).alias("br_family"),
-            F.lit("").alias("br_version"), F.lit(UNKNOWN).alias("br_type"),
-            F.lit(UNKNOWN).alias("br_renderengine"),
-        )
-        for r in reversed(self.browser):
-            version = version_after(text, r["version_marker"])
-            family = F.lit(r["family"])
-            hit = F.struct(
-                browser_name(family, version).alias("br_name"), family.alias("br_family"),
-                version.alias("br_version"), F.lit(r["browser_type"]).alias("br_type"),
-                F.lit(r["render_engine"]).alias("br_renderengine"),
-            )
-            out = F.when(text.contains(r["token"]), hit).otherwise(out)
-        return out
+        labels = {n: _labels(self.browser, n) for n in ("family", "version_marker", "browser_type", "render_engine")}
+
+        def found(at: Column) -> Column:
+            label = {n: F.when(at.isNull(), F.lit(UNKNOWN)).otherwise(F.get(v, at)) for n, v in labels.items()}
+            version = version_after(text, F.get(labels["version_marker"], at))
+            return F.transform(F.array(version), lambda v: F.struct(
+                browser_name(label["family"], v).alias("br_name"), label["family"].alias("br_family"),
+                v.alias("br_version"), label["browser_type"].alias("br_type"),
+                label["render_engine"].alias("br_renderengine"),
+            ))[0]
+
+        return _by_first_match(self.browser, text, found)
 
     def os_struct(self, text: Column) -> Column:
-        out = F.struct(*[F.lit(UNKNOWN).alias(c) for c in OS_COLUMNS])
-        for r in reversed(self.os):
-            hit = F.struct(
-                F.lit(r["os_name"]).alias("os_name"), F.lit(r["family"]).alias("os_family"),
-                F.lit(r["manufacturer"]).alias("os_manufacturer"),
-            )
-            out = F.when(text.contains(r["token"]), hit).otherwise(out)
-        return out
+        names = {"os_name": "os_name", "os_family": "family", "os_manufacturer": "manufacturer"}
+        labels = {out: _labels(self.os, n) for out, n in names.items()}
+        return _by_first_match(self.os, text, lambda at: F.struct(
+            *[F.coalesce(F.get(v, at), F.lit(UNKNOWN)).alias(out) for out, v in labels.items()]
+        ))
 
     def device_struct(self, text: Column) -> Column:
-        out = F.struct(F.lit(UNKNOWN).alias("dvce_type"), F.lit(False).alias("dvce_ismobile"))
-        for r in reversed(self.device):
-            hit = F.struct(
-                F.lit(r["device_type"]).alias("dvce_type"),
-                F.lit(r["is_mobile"]).cast("boolean").alias("dvce_ismobile"),
-            )
-            out = F.when(text.contains(r["token"]), hit).otherwise(out)
-        return out
+        kind, mobile = _labels(self.device, "device_type"), _labels(self.device, "is_mobile", "boolean")
+        return _by_first_match(self.device, text, lambda at: F.struct(
+            F.coalesce(F.get(kind, at), F.lit(UNKNOWN)).alias("dvce_type"),
+            F.coalesce(F.get(mobile, at), F.lit(False)).alias("dvce_ismobile"),
+        ))
 
     def browser_known(self, text: Column) -> Column:
         """True when some browser rule matches."""
-        hit = F.lit(False)
-        for r in self.browser:
-            hit = hit | text.contains(r["token"])
-        return hit
+        return _first_match(self.browser, text).isNotNull()
 
 
 def _classify(df: DataFrame, rules: AgentRules, kinds, agent_col: str) -> DataFrame:

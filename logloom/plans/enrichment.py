@@ -220,10 +220,10 @@ labels AS (
     CASE WHEN b.agent IS NULL THEN '' ELSE {_VERSION_SQL} END AS br_version,
     CASE WHEN b.agent IS NULL THEN 'Unknown' ELSE b.browser_type END AS br_type,
     CASE WHEN b.agent IS NULL THEN 'Unknown' ELSE b.render_engine END AS br_renderengine,
-    CASE WHEN o.agent IS NULL THEN 'Unknown' ELSE o.os_name END AS os_name,
-    CASE WHEN o.agent IS NULL THEN 'Unknown' ELSE o.family END AS os_family,
-    CASE WHEN o.agent IS NULL THEN 'Unknown' ELSE o.manufacturer END AS os_manufacturer,
-    CASE WHEN d.agent IS NULL THEN 'Unknown' ELSE d.device_type END AS dvce_type,
+    coalesce(o.os_name, 'Unknown') AS os_name,
+    coalesce(o.family, 'Unknown') AS os_family,
+    coalesce(o.manufacturer, 'Unknown') AS os_manufacturer,
+    coalesce(d.device_type, 'Unknown') AS dvce_type,
     CASE WHEN d.agent IS NULL THEN false ELSE d.is_mobile END AS dvce_ismobile,
     b.agent IS NOT NULL AS browser_known
   FROM agents a LEFT JOIN browser_hit b ON a.agent = b.agent

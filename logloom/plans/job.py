@@ -66,22 +66,28 @@ def enrich_requests(
     strict_ip: bool = False,
     strict_ua: bool = False,
 ) -> JobOutput:
-    """Parse, route and enrich every line of the access_lines table."""
+    """Parse, route and enrich every line of the access_lines table.
+
+    The table needs only the column line, so a scan of raw files will do;
+    other columns that tell where a line comes from are carried along."""
     t = as_tables(spark, source)
-    lines = t.access_lines.select("delivery_id", "line_no", "line")
-    good, bad = P.route_good_bad(lines)
+    origin = [c for c in ("delivery_id", "path", "line_no") if c in t.access_lines.columns]
+    lines = t.access_lines.select(*origin, "line")
+    strict = strict_ip or strict_ua
+    good, bad = P.route_good_bad(lines.withColumn("raw_line", F.col("line")) if strict else lines)
+    bad = bad.drop("raw_line")
     # Only requests reach the pivot and the lookups; rejects skip them.
     req = Q.query_columns(good, dotted_names=True)
     req = iprange.geo_enrich(req, t.geo_ranges)
     req = iprange.network_enrich(req, t.network_ranges)
     rules = U.AgentRules.load(t.agent_rules)
     req = U.ua_all(req, rules)
-    if strict_ip or strict_ua:
+    if strict:
         checked = enrichment_errors(req, rules, strict_ip=strict_ip, strict_ua=strict_ua)
         rejected = checked.where(F.col("error").isNotNull()).select(
-            "delivery_id", "line_no", F.lit(None).cast("string").alias("line"), "error"
+            *origin, F.col("raw_line").alias("line"), "error"
         )
-        req = checked.where(F.col("error").isNull()).drop("error")
+        req = checked.where(F.col("error").isNull()).drop("error", "raw_line")
         bad = bad.unionByName(rejected)
     return JobOutput(req, bad)
 
@@ -132,3 +138,11 @@ def bad_rows_sink(spark: SparkSession, source) -> DataFrame:
     transform_logs(spark, source, good_path, bad_path)
     return files.read_lines(spark, bad_path, "message")
 
+
+def written_outputs(spark: SparkSession, source) -> DataFrame:
+    """Run the whole job into new folders and return both outputs read back:
+    output ('good' or 'bad') and line (a CSV row or a reject message)."""
+    good_path, bad_path = scratch_path(spark, "good"), scratch_path(spark, "bad")
+    transform_logs(spark, source, good_path, bad_path)
+    good = files.read_lines(spark, good_path).select(F.lit("good").alias("output"), "line")
+    return good.union(files.read_lines(spark, bad_path).select(F.lit("bad").alias("output"), "line"))

@@ -98,7 +98,7 @@ def campaign_report(spark: SparkSession, source) -> DataFrame:
 def language_share(spark: SparkSession, source) -> DataFrame:
     """Per (dcsId, language WT.ul, trimmed, lower case): requests and share."""
     req = report_requests(as_tables(spark, source)).select(
-        "dcsId", F.lower(F.trim(F.col("language_raw"))).alias("language")
+        "dcsId", F.lower(F.regexp_replace("language_raw", r"^\s+|\s+$", "")).alias("language")
     ).where(F.col("language") != "")
     counts = req.groupBy("dcsId", "language").agg(F.count(F.lit(1)).alias("requests"))
     return counts.select("dcsId", "language", "requests", _share("requests", "dcsId").alias("share"))
@@ -364,7 +364,7 @@ FROM treq WHERE campaign <> '' GROUP BY day, campaign
 LANGUAGE_SHARE_SQL = REQUESTS_SQL + f"""
 SELECT dcsId, language, count(*) AS requests,
   count(*) / sum(count(*)) OVER (PARTITION BY dcsId) AS share
-FROM (SELECT dcsId, lower(trim({query_value_sql('WT.ul')})) AS language FROM req)
+FROM (SELECT dcsId, lower(regexp_replace({query_value_sql('WT.ul')}, '^\\s+|\\s+$', '', 'g')) AS language FROM req)
 WHERE language <> '' GROUP BY dcsId, language
 """
 

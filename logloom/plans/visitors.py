@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ..functions.times import week_start
+from ..operators.components import connected_components
 from ..runtime import cut_lineage
 from ..sources.tables import as_tables
 from .requests import REQUESTS_SQL, nonempty, report_requests, timed, visited
@@ -332,14 +333,12 @@ def traffic_anomalies(spark: SparkSession, source, z: float = 3.0) -> DataFrame:
 _FPC_ID = r"WT_FPC=id=([^:;]*)"
 
 
-def visitor_id_stitching(spark: SparkSession, source, max_iter: int = 100) -> DataFrame:
-    """Connected components of ids seen together in one request.
+def visitor_id_stitching(spark: SparkSession, source) -> DataFrame:
+    """Connected components of ids seen together in one request, over chains
+    of any length.
 
     Ids of a request are WT.vtid, WT.co_f and the id in its WT_FPC cookie.
-    Each request links its ids to their smallest one; the components are
-    then found by iterated min-label propagation with pointer jumping, which
-    needs about log(diameter) steps.  Every step is a join and a grouped min,
-    checkpointed so its plan stays flat."""
+    Each request links its ids to their smallest one."""
     t = as_tables(spark, source)
     req = report_requests(t)
     ids = F.filter(
@@ -347,41 +346,13 @@ def visitor_id_stitching(spark: SparkSession, source, max_iter: int = 100) -> Da
         lambda x: x != "",
     )
     sets = req.select(F.array_distinct(ids).alias("ids")).where(F.size("ids") > 0)
-    star = sets.select(F.explode("ids").alias("id"), F.array_min("ids").alias("m")).distinct()
-    edges = cut_lineage(
-        star.select(F.col("id").alias("a"), F.col("m").alias("b"))
-        .unionByName(star.select(F.col("m").alias("a"), F.col("id").alias("b")))
-        .distinct()
-    )
-    label = cut_lineage(
-        edges.groupBy("a").agg(F.min(F.least("a", "b")).alias("label")).withColumnRenamed("a", "id")
+    star = cut_lineage(sets.select(F.explode("ids").alias("id"), F.array_min("ids").alias("m")).distinct())
+    joined = connected_components(star).withColumnRenamed("node", "id")
+    label = star.select("id").distinct().join(joined, "id", "left").select(
+        "id", F.coalesce("component", "id").alias("person_id")
     )
-    for _ in range(max_iter):
-        nbr = (
-            edges.join(label.withColumnRenamed("id", "b"), "b")
-            .groupBy("a")
-            .agg(F.min("label").alias("nl"))
-            .withColumnRenamed("a", "id")
-        )
-        stepped = label.join(nbr, "id").select("id", F.least("label", "nl").alias("label"))
-        # Pointer jumping: take the label of one's label.
-        jumped = stepped.alias("s").join(
-            stepped.select(F.col("id").alias("lid"), F.col("label").alias("ll")),
-            F.col("s.label") == F.col("lid"),
-            "left",
-        ).select("id", F.least("label", F.coalesce("ll", "label")).alias("label"))
-        jumped = cut_lineage(jumped)
-        changed = (
-            jumped.join(label.withColumnRenamed("label", "old"), "id")
-            .where(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
-        )
-        label = jumped
-        if changed == 0:
-            break
-    sizes = label.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return label.join(sizes, "label").select("id", F.col("label").alias("person_id"), "group_size")
+    sizes = label.groupBy("person_id").agg(F.count(F.lit(1)).alias("group_size"))
+    return label.join(sizes, "person_id").select("id", "person_id", "group_size")
 
 
 # DuckDB statements of what the visitor jobs return.

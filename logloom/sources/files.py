@@ -3,19 +3,18 @@ plain-text reject messages."""
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A UTF-8 byte-order mark as read into text.
-_BOM = "\ufeff"
-
 
 def log_scan(spark: SparkSession, paths, folder_key: str | None = None) -> DataFrame:
     """Read delivered log files (plain or gzip, picked by extension) below
     one or more folders, files or globs, one row per text line.
 
     Columns: path (the file), line, and with folder_key a column of that
-    name holding the name of the file's parent folder.  LF, CRLF and CR all
+    name holding the name of the first folder below the given one.  LF, CRLF and CR all
     end a line; a byte-order mark opening a file is not part of its first
     line; empty lines are kept.  Files and folders whose names start with
     '_' or '.' are skipped.  Each file is split by the reader, so large
@@ -24,16 +23,12 @@ def log_scan(spark: SparkSession, paths, folder_key: str | None = None) -> DataF
         paths = [paths]
     raw = spark.read.option("recursiveFileLookup", "true").text(list(paths))
     path = F.col("_metadata.file_path")
-    # The line reader already drops a UTF-8 mark at the start of a split
-    # that begins a file; the guard below covers readers that do not, and
-    # only touches lines read from the very first byte of a file.
-    first = F.input_file_block_start() == 0
-    line = F.when(first & F.col("value").startswith(_BOM), F.substring("value", 2, 1 << 30)).otherwise(
-        F.col("value")
-    )
-    out = raw.select(path.alias("path"), line.alias("line"))
+    # The reader itself drops a mark that opens a file.
+    out = raw.select(path.alias("path"), F.col("value").alias("line"))
     if folder_key:
-        out = out.select("*", F.element_at(F.split("path", "/"), -2).alias(folder_key))
+        roots = [re.escape(re.sub("^[a-z]+:/*", "/", p).rstrip("/")) for p in paths]
+        below = F.regexp_extract("path", f"(?:{'|'.join(roots)})/([^/]+)/", 1)
+        out = out.select("*", below.alias(folder_key))
     return out
 
 
