@@ -6,13 +6,13 @@ with each '+' read as a space (a log field cannot hold a space).  The
 matching rule with the lowest priority, then the lowest rule_id, applies.
 
 The rule table is a small, fixed-size lookup.  It is read once (with a proven
-row bound) and turned into one flat expression per kind, so classification
-runs inside whole-stage codegen on every executor with no join and no
-shuffle.
+row bound) and turned into one constant per kind, so classification is an expression
+with no join and no shuffle.
 """
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row
@@ -41,19 +41,23 @@ def version_after(text: Column, marker: Column) -> Column:
     return F.when((pos > 0) & run.rlike("[0-9]"), run).otherwise(F.lit(""))
 
 
-def _first_match(rules: tuple[Row, ...], text: Column) -> Column:
-    """The position of the first rule whose token occurs in text, or NULL."""
-    return F.coalesce(*[F.when(text.contains(r["token"]), F.lit(i)) for i, r in enumerate(rules)], F.lit(None).cast("int"))
+_RULE = (
+    "array<struct<token:string,family:string,version_marker:string,browser_type:string,render_engine:string,"
+    "os_name:string,manufacturer:string,device_type:string,is_mobile:boolean>>"
+)
+
 
+def _first_match(rules: tuple[Row, ...], text: Column) -> Column:
+    """The first rule whose token occurs in text, or NULL.
 
-def _labels(rules: tuple[Row, ...], name: str, kind: str = "string") -> Column:
-    """That field of every rule, to be looked up by position."""
-    return F.array(*[F.lit(r[name]).cast(kind) for r in rules]).cast(f"array<{kind}>")
+    The rules are one constant, so planning doesn't slow down with their number."""
+    known = F.from_json(F.lit(json.dumps([r.asDict() for r in rules])), _RULE)
+    return F.get(F.filter(known, lambda r: text.contains(r["token"])), F.lit(0))
 
 
-def _by_first_match(rules: tuple[Row, ...], text: Column, use) -> Column:
-    """use(position), with the position worked out once for all labels."""
-    return F.transform(F.array(_first_match(rules, text)), use)[0]
+def _with(value: Column, use) -> Column:
+    """use(value), with value worked out once."""
+    return F.transform(F.array(value), use)[0]
 
 
 def browser_name(family: Column, version: Column) -> Column:
@@ -90,31 +94,28 @@ class AgentRules:
     # Each classifier returns one struct column of the kind's output fields.
 
     def browser_struct(self, text: Column) -> Column:
-        labels = {n: _labels(self.browser, n) for n in ("family", "version_marker", "browser_type", "render_engine")}
+        def labels(rule: Column) -> Column:
+            def label(name: str) -> Column:
+                return F.when(rule.isNull(), F.lit(UNKNOWN)).otherwise(rule[name])
 
-        def found(at: Column) -> Column:
-            label = {n: F.when(at.isNull(), F.lit(UNKNOWN)).otherwise(F.get(v, at)) for n, v in labels.items()}
-            version = version_after(text, F.get(labels["version_marker"], at))
-            return F.transform(F.array(version), lambda v: F.struct(
-                browser_name(label["family"], v).alias("br_name"), label["family"].alias("br_family"),
-                v.alias("br_version"), label["browser_type"].alias("br_type"),
-                label["render_engine"].alias("br_renderengine"),
-            ))[0]
+            return _with(version_after(text, rule["version_marker"]), lambda version: F.struct(
+                browser_name(label("family"), version).alias("br_name"), label("family").alias("br_family"),
+                version.alias("br_version"), label("browser_type").alias("br_type"),
+                label("render_engine").alias("br_renderengine"),
+            ))
 
-        return _by_first_match(self.browser, text, found)
+        return _with(_first_match(self.browser, text), labels)
 
     def os_struct(self, text: Column) -> Column:
         names = {"os_name": "os_name", "os_family": "family", "os_manufacturer": "manufacturer"}
-        labels = {out: _labels(self.os, n) for out, n in names.items()}
-        return _by_first_match(self.os, text, lambda at: F.struct(
-            *[F.coalesce(F.get(v, at), F.lit(UNKNOWN)).alias(out) for out, v in labels.items()]
+        return _with(_first_match(self.os, text), lambda rule: F.struct(
+            *[F.coalesce(rule[n], F.lit(UNKNOWN)).alias(out) for out, n in names.items()]
         ))
 
     def device_struct(self, text: Column) -> Column:
-        kind, mobile = _labels(self.device, "device_type"), _labels(self.device, "is_mobile", "boolean")
-        return _by_first_match(self.device, text, lambda at: F.struct(
-            F.coalesce(F.get(kind, at), F.lit(UNKNOWN)).alias("dvce_type"),
-            F.coalesce(F.get(mobile, at), F.lit(False)).alias("dvce_ismobile"),
+        return _with(_first_match(self.device, text), lambda rule: F.struct(
+            F.coalesce(rule["device_type"], F.lit(UNKNOWN)).alias("dvce_type"),
+            F.coalesce(rule["is_mobile"], F.lit(False)).alias("dvce_ismobile"),
         ))
 
     def browser_known(self, text: Column) -> Column:

@@ -279,8 +279,8 @@ def page_rank(
         )
         checked = score
         if delta is None or delta < tol:
-            break
-    return score
+            return score
+    raise RuntimeError(f"scores still change by {delta} after {max_iter} steps")
 
 
 def campaign_first_touch(spark: SparkSession, source) -> DataFrame:
