@@ -59,10 +59,8 @@ def query_columns(spark: SparkSession, source) -> DataFrame:
 def query_key_frequency(spark: SparkSession, source) -> DataFrame:
     """Per query key: tokens, requests holding it, and whether it is tracked.
 
-    One explode of the counted tokens; a token is the first of its key in its
-    request when no earlier token has the same key, which counts requests
-    without a distinct over request ids (rows stored twice are two
-    requests)."""
+    Each request gives a row for every token and one for every different key,
+    so both are counted in one pass (rows stored twice are two requests)."""
     from ..functions.query import valid_tokens
     from ..schema import TRACKED_KEYS
 
@@ -70,11 +68,10 @@ def query_key_frequency(spark: SparkSession, source) -> DataFrame:
     keys = req.select(
         F.transform(valid_tokens(F.col("csUriQuery")), lambda t: F.substring_index(t, "=", 1)).alias("keys")
     )
-    tokens = keys.select("keys", F.posexplode("keys").alias("pos", "key"))
-    first = F.array_position(F.col("keys"), F.col("key")) == F.col("pos") + 1
-    return tokens.groupBy("key").agg(
-        F.count(F.lit(1)).alias("tokens"),
-        F.count(F.when(first, 1)).alias("requests"),
+    tokens = F.transform("keys", lambda k: F.struct(k.alias("key"), F.lit(True).alias("token")))
+    different = F.transform(F.array_distinct("keys"), lambda k: F.struct(k.alias("key"), F.lit(False).alias("token")))
+    return keys.select(F.inline(F.concat(tokens, different))).groupBy("key").agg(
+        F.count_if("token").alias("tokens"), F.count_if(~F.col("token")).alias("requests")
     ).select(
         "key", "tokens", "requests", F.col("key").isin(*TRACKED_KEYS).alias("tracked")
     )
