@@ -13,7 +13,7 @@ _TIME = r"^([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
 
 
 def _time_parts(time: Column):
-    h, mi, s = (F.regexp_extract(time, _TIME, i).cast("int") for i in (1, 2, 3))
+    h, mi, s = (F.regexp_extract(time, _TIME, i).try_cast("int") for i in (1, 2, 3))
     ok = time.rlike(_TIME) & (h <= 23) & (mi <= 59) & (s <= 59)
     return ok, h, mi, s
 
@@ -23,7 +23,7 @@ def _utc_timestamp(y, m, d, h, mi, s) -> Column:
 
 
 def iso_date_parts(date: Column):
-    y, m, d = (F.regexp_extract(date, _ISO_DATE, i).cast("int") for i in (1, 2, 3))
+    y, m, d = (F.regexp_extract(date, _ISO_DATE, i).try_cast("int") for i in (1, 2, 3))
     return date.rlike(_ISO_DATE), y, m, d
 
 
@@ -40,18 +40,23 @@ def date_format_of(date: Column) -> Column:
     form, else NULL."""
     dok, y, m, d = iso_date_parts(date)
     fok = date.rlike(_DAY_FIRST_DATE)
-    fd, fm, fy = (F.regexp_extract(date, _DAY_FIRST_DATE, i).cast("int") for i in (1, 2, 3))
+    fd, fm, fy = (F.regexp_extract(date, _DAY_FIRST_DATE, i).try_cast("int") for i in (1, 2, 3))
     return (
         F.when(dok & F.try_make_timestamp(y, m, d, F.lit(0), F.lit(0), F.lit(0), F.lit("UTC")).isNotNull(), F.lit("iso"))
         .when(fok & F.try_make_timestamp(fy, fm, fd, F.lit(0), F.lit(0), F.lit(0), F.lit("UTC")).isNotNull(), F.lit("day_first"))
     )
 
 
+def flexible_date(date: Column) -> Column:
+    """Calendar date of 'yyyy-MM-dd' or 'dd/MM/yyyy' text; NULL for anything else."""
+    return utc_day(flexible_request_time(date, F.lit("00:00:00")))
+
+
 def flexible_request_time(date: Column, time: Column) -> Column:
     """Like request_time, also accepting day-first 'dd/MM/yyyy' dates."""
     dok, y, m, d = iso_date_parts(date)
     fok = date.rlike(_DAY_FIRST_DATE)
-    fd, fm, fy = (F.regexp_extract(date, _DAY_FIRST_DATE, i).cast("int") for i in (1, 2, 3))
+    fd, fm, fy = (F.regexp_extract(date, _DAY_FIRST_DATE, i).try_cast("int") for i in (1, 2, 3))
     tok, h, mi, s = _time_parts(time)
     return (
         F.when(dok & tok, _utc_timestamp(y, m, d, h, mi, s))

@@ -125,13 +125,13 @@ def fields_header_check(spark: SparkSession, source) -> DataFrame:
     """Per delivery: its '#Fields' header, field count, whether it is the
     15-field layout, and how many data lines it governs."""
     lines = as_tables(spark, source).access_lines
+    header = F.when(F.col("line").startswith(_FIELDS_PREFIX), F.struct("line_no", "line"))
     data = lines.groupBy("delivery_id").agg(
         F.min("file_name").alias("file_name"),
         F.count_distinct(F.when(~is_comment(F.col("line")), F.col("line_no"))).alias("data_lines"),
-    )
-    h = _headers(lines)
-    j = data.join(h, "delivery_id", "left")
-    return j.select(
+        F.min(header).alias("_h"),
+    ).withColumn("header", F.substring("_h.line", len(_FIELDS_PREFIX) + 1, 1 << 30))
+    return data.select(
         "delivery_id", "file_name", "header",
         F.size(split_fields(F.col("header"))).cast("int").alias("_n"),
         (F.col("header") == F.lit(FIELDS_HEADER_15)).alias("_ok"),

@@ -51,14 +51,13 @@ def visitors_per_day(spark: SparkSession, source) -> DataFrame:
     """Per day: distinct visitors, their requests, and visitors whose first
     request of the whole input falls on that day."""
     req = visitor_requests(spark, source)
-    # One row per (visitor, day) first; both results read it.
-    vd = req.groupBy("visitor", "day").agg(F.count(F.lit(1)).alias("n"))
-    first = vd.groupBy("visitor").agg(F.min("day").alias("day")).groupBy("day").agg(
-        F.count(F.lit(1)).alias("new_visitors")
+    per_visitor = req.groupBy("visitor", "day").agg(F.count(F.lit(1)).alias("n")).select(
+        "day", "n", F.min("day").over(Window.partitionBy("visitor")).alias("first_day")
     )
-    daily = vd.groupBy("day").agg(F.count(F.lit(1)).alias("visitors"), F.sum("n").alias("requests"))
-    return daily.join(first, "day", "left").select(
-        "day", "visitors", "requests", F.coalesce("new_visitors", F.lit(0)).alias("new_visitors")
+    return per_visitor.groupBy("day").agg(
+        F.count(F.lit(1)).alias("visitors"),
+        F.sum("n").alias("requests"),
+        F.count_if(F.col("day") == F.col("first_day")).alias("new_visitors"),
     )
 
 
@@ -66,22 +65,22 @@ def visitor_retention(spark: SparkSession, source) -> DataFrame:
     """Weekly cohorts (Monday of a visitor's first request) and how many of
     each cohort are active in every week from then to the last week."""
     req = visitor_requests(spark, source)
-    vw = req.select("visitor", week_start(F.col("day")).alias("week")).distinct()
-    cohort = vw.groupBy("visitor").agg(F.min("week").alias("cohort_week"))
-    sizes = cohort.groupBy("cohort_week").agg(F.count(F.lit(1)).alias("cohort_size"))
-    active = vw.join(cohort, "visitor").groupBy("cohort_week", "week").agg(
-        F.count(F.lit(1)).alias("active")
-    )
-    last = vw.agg(F.max("week").alias("_last"))
-    grid = sizes.crossJoin(F.broadcast(last)).select(
-        "cohort_week", "cohort_size",
-        F.explode(F.sequence("cohort_week", "_last", F.expr("INTERVAL 7 DAYS"))).alias("week"),
-    )
-    return grid.join(active, ["cohort_week", "week"], "left").select(
+    weeks = req.select("visitor", week_start(F.col("day")).alias("week")).distinct()
+    active = weeks.select(
+        "week", F.min("week").over(Window.partitionBy("visitor")).alias("cohort_week")
+    ).groupBy("cohort_week", "week").agg(F.count(F.lit(1)).alias("active"))
+    # One row per cohort from here on, with a map of its active weeks.
+    cohorts = active.groupBy("cohort_week").agg(
+        F.map_from_entries(F.collect_list(F.struct("week", "active"))).alias("by_week"), F.max("week").alias("last")
+    ).withColumn("last", F.max("last").over(Window.partitionBy(F.lit(0))))
+    return cohorts.select(
+        "cohort_week", "by_week", F.explode(F.sequence("cohort_week", "last", F.expr("INTERVAL 7 DAYS"))).alias("week")
+    ).select(
         "cohort_week", "week",
         (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_since"),
-        "cohort_size",
-        F.coalesce("active", F.lit(0)).cast("long").alias("active"),
+        # Every visitor is active in the week of the first request.
+        F.try_element_at("by_week", F.col("cohort_week")).alias("cohort_size"),
+        F.coalesce(F.try_element_at("by_week", F.col("week")), F.lit(0)).cast("long").alias("active"),
     )
 
 
@@ -108,7 +107,9 @@ def with_sessions(
     decides whether a bucket's first request starts a session and how many
     sessions came before it."""
     gap = gap_s * 1_000_000
-    rows = req.withColumn("_b", F.floor(F.unix_seconds("ts") / bucket_s))
+    # The join below would add this filter to one of its two branches only.
+    rows = req.withColumn("_b", F.floor(F.unix_seconds("ts") / bucket_s)).where(F.col("_b").isNotNull())
+    rows = rows.repartition("visitor", "_b")
     wb = Window.partitionBy("visitor", "_b").orderBy(*_order())
     running = wb.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     prev = F.lag("ts").over(wb)
@@ -119,13 +120,13 @@ def with_sessions(
         *[F.lead(c).over(wb).alias(f"_next_{c}") for c in next_cols],
     ).withColumn("_inner", F.col("_prev").isNotNull() & (F.unix_micros("ts") - F.unix_micros("_prev") > gap))
     local = local.withColumn("_inner_run", F.sum(F.col("_inner").cast("int")).over(running))
-    key = F.struct(*_order())
+    # The first row is kept whole, so both branches need the same columns and
+    # Spark reads and shuffles the requests once for the two.
     summary = local.groupBy("visitor", "_b").agg(
-        F.min("ts").alias("_first"),
+        F.min_by(F.struct(*req.columns), F.struct(*_order())).alias("_row"),
         F.max("ts").alias("_last"),
         F.count(F.when(F.col("_inner"), 1)).alias("_inner_n"),
-        *[F.min_by(c, key).alias(f"_first_{c}") for c in next_cols],
-    )
+    ).select("*", F.col("_row.ts").alias("_first"), *[F.col(f"_row.{c}").alias(f"_first_{c}") for c in next_cols])
     wv = Window.partitionBy("visitor").orderBy("_b")
     prev_last = F.lag("_last").over(wv)
     summary = summary.select(
@@ -220,57 +221,35 @@ def page_rank(
 ) -> DataFrame:
     """Stationary importance of each site's pages under its page moves.
 
-    Power iteration on DataFrames: each step joins scores to normalised edge
-    weights, sums contributions per page, and spreads the mass of pages
-    without outgoing moves evenly over the site.  Every check_every steps
-    the scores are checkpointed and iteration stops once the largest change
-    since the last check is below tol."""
+    Random jumps and the score of pages without outgoing moves are both spread
+    evenly over a site, so together they only scale its scores.  The steps
+    therefore follow moves alone, y = 1 / n + damping * (moves into the page),
+    and scores are divided by their site's sum once at the end.  Every
+    check_every steps they are checkpointed; the job ends when the largest
+    change since the last check is below tol."""
     edges = page_transitions(spark, source).select(
         "dcsId", F.col("from_page").alias("src"), F.col("to_page").alias("dst"), F.col("moves").cast("double").alias("w")
     )
-    out_w = edges.groupBy("dcsId", "src").agg(F.sum("w").alias("out_w"))
+    edges = cut_lineage(edges)
+    out = edges.groupBy("dcsId", "src").agg(F.sum("w").alias("out_w"))
     probs = cut_lineage(
-        edges.join(out_w, ["dcsId", "src"]).select("dcsId", "src", "dst", (F.col("w") / F.col("out_w")).alias("p"))
+        edges.join(out, ["dcsId", "src"]).select("dcsId", "src", "dst", (F.lit(damping) * F.col("w") / F.col("out_w")).alias("p"))
     )
-    pages = (
-        probs.select("dcsId", F.col("src").alias("page"))
-        .unionByName(probs.select("dcsId", F.col("dst").alias("page")))
-        .distinct()
-    )
-    has_out = out_w.select("dcsId", F.col("src").alias("page"), F.lit(True).alias("has_out"))
-    sizes = pages.groupBy("dcsId").agg(F.count(F.lit(1)).cast("double").alias("n"))
-    nodes = cut_lineage(
-        pages.join(sizes, "dcsId").join(has_out, ["dcsId", "page"], "left").select(
-            "dcsId", "page", "n", F.coalesce("has_out", F.lit(False)).alias("has_out")
-        )
-    )
-    score = cut_lineage(nodes.select("dcsId", "page", (F.lit(1.0) / F.col("n")).alias("score")))
-    teleport = 1.0 - damping
-    site = Window.partitionBy("dcsId")
-    checked = score
+    pages = edges.select("dcsId", F.explode(F.array("src", "dst")).alias("page")).distinct()
+    sizes = pages.groupBy("dcsId").agg((F.lit(1.0) / F.count(F.lit(1))).alias("start"))
+    nodes = cut_lineage(pages.join(sizes, "dcsId"))
+    score = checked = nodes.select("dcsId", "page", F.col("start").alias("score"))
     for step in range(1, max_iter + 1):
-        contrib = (
+        moved = (
             probs.join(score.withColumnRenamed("page", "src"), ["dcsId", "src"])
             .groupBy("dcsId", F.col("dst").alias("page"))
             .agg(F.sum(F.col("score") * F.col("p")).alias("c"))
         )
-        # Scores sum to 1 per site, and pages with moves pass on all their
-        # score, so the mass held by pages without moves is 1 - sum(c).
-        # Reading it from contrib keeps one reference to the previous
-        # scores per step, so the plan grows linearly between checkpoints.
-        c = F.coalesce("c", F.lit(0.0))
-        score = nodes.join(contrib, ["dcsId", "page"], "left").select(
-            "dcsId", "page",
-            (
-                F.lit(teleport) / F.col("n")
-                + F.lit(damping) * (c + (F.lit(1.0) - F.sum(c).over(site)) / F.col("n"))
-            ).alias("score"),
+        score = nodes.join(moved, ["dcsId", "page"], "left").select(
+            "dcsId", "page", (F.col("start") + F.coalesce("c", F.lit(0.0))).alias("score")
         )
         if step % check_every and step != max_iter:
             continue
-        # Cut the lineage, then compare with the last checked vector; the
-        # error shrinks by the damping factor each step, so a small change
-        # over check_every steps bounds the distance to the limit.
         score = cut_lineage(score)
         delta = (
             score.join(checked.withColumnRenamed("score", "old"), ["dcsId", "page"])
@@ -279,27 +258,33 @@ def page_rank(
         )
         checked = score
         if delta is None or delta < tol:
-            return score
+            total = score.groupBy("dcsId").agg(F.sum("score").alias("total"))
+            return score.join(total, "dcsId").select("dcsId", "page", (F.col("score") / F.col("total")).alias("score"))
     raise RuntimeError(f"scores still change by {delta} after {max_iter} steps")
 
 
 def campaign_first_touch(spark: SparkSession, source) -> DataFrame:
     """Each visitor's first campaign (WT.mc_id), when, and how many of the
     visitor's requests fall at or after it."""
-    req = visitor_requests(spark, source).select("visitor", "ts", "campaign")
-    first = (
-        req.where(F.col("campaign") != "")
-        .groupBy("visitor")
-        .agg(F.min(F.struct("ts", "campaign")).alias("_f"))
-        .select("visitor", F.col("_f.campaign").alias("campaign"), F.col("_f.ts").alias("first_touch"))
-    )
-    after = (
-        req.join(first.select("visitor", "first_touch"), "visitor")
-        .where(F.col("ts") >= F.col("first_touch"))
-        .groupBy("visitor")
-        .agg(F.count(F.lit(1)).alias("requests_after"))
+    req = visitor_requests(spark, source).select("visitor", "ts", "campaign", "hour")
+    touch = F.when(F.col("campaign") != "", F.struct("ts", "campaign"))
+    # First the first touch within each hour, so a busy visitor's requests are
+    # spread over many tasks; then one small row per (visitor, hour).
+    hours = (
+        req.withColumn("touch", F.min(touch).over(Window.partitionBy("visitor", "hour")))
+        .groupBy("visitor", "hour")
+        .agg(
+            F.min("touch").alias("touch"),
+            F.count(F.lit(1)).alias("n"),
+            F.count_if(F.col("ts") >= F.col("touch.ts")).alias("n_after"),
+        )
+        .withColumn("first", F.min("touch").over(Window.partitionBy("visitor")))
+        .where(F.col("touch.ts").eqNullSafe(F.col("first.ts")) | (F.col("hour") > F.col("first.ts")))
     )
-    return first.join(after, "visitor").select("visitor", "campaign", "first_touch", "requests_after")
+    after = F.when(F.col("hour") > F.col("first.ts"), F.col("n")).otherwise(F.col("n_after"))
+    return hours.where(F.col("first").isNotNull()).groupBy("visitor").agg(
+        F.min("first").alias("first"), F.sum(after).alias("requests_after")
+    ).select("visitor", "first.campaign", F.col("first.ts").alias("first_touch"), "requests_after")
 
 
 def traffic_anomalies(spark: SparkSession, source, z: float = 3.0) -> DataFrame:

@@ -3,6 +3,7 @@ counts, round trips or held-out accuracy."""
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 from collections import defaultdict
@@ -12,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from logloom.operators import iprange
-from logloom.plans import fields, models, traffic, visitors
+from logloom.plans import deliveries, fields, models, traffic, visitors
 from logloom.plans.requests import report_requests, timed
 from logloom.sources.tables import LogTables
 
@@ -188,6 +189,43 @@ def test_other_models_cover_their_rows(spark, sf):
     assert seg.where((F.col("segment") < 0) | (F.col("segment") >= 4)).count() == 0
 
 
+def test_forecast_of_new_and_steady_sites(spark):
+    rows = [("new", f"2026-03-01 {h:02}:00:00", 10) for h in range(24)]
+    rows += [("steady", f"2026-03-{d:02} 05:00:00", 7) for d in range(1, 20)]
+    hourly = spark.createDataFrame(rows, "dcsId string, at string, n long").withColumn("hour", F.to_timestamp("at"))
+    got = {(r["dcsId"], str(r["hour"])): r["forecast"] for r in models.next_day(hourly).collect()}
+    assert len(got) == 48
+    assert all(got["new", f"2026-03-02 {h:02}:00:00"] == pytest.approx(10) for h in range(24))
+    assert got["steady", "2026-03-20 05:00:00"] == pytest.approx(7)
+    assert got["steady", "2026-03-20 06:00:00"] == 0
+
+
+def test_forecast_beats_repeating_the_last_day(spark, sf):
+    """Held-out days of archived site totals, each forecast from the days before it."""
+    totals = spark.read.parquet(os.path.join(sf, "site_hours.parquet")).where("requests IS NOT NULL").distinct()
+    hourly = totals.select(F.col("site_key").alias("dcsId"), "hour", F.col("requests").alias("n")).cache()
+    n = {(r["dcsId"], r["hour"]): r["n"] for r in hourly.collect()}
+    ours = repeated = 0
+    for held in (dt.datetime(2026, 3, d) for d in (20, 22, 25, 28)):
+        for r in models.next_day(hourly.where(F.col("hour") < F.lit(held))).collect():
+            key, before = (r["dcsId"], r["hour"]), (r["dcsId"], r["hour"] - dt.timedelta(days=1))
+            if key in n and before in n:
+                ours += abs(r["forecast"] - n[key])
+                repeated += abs(n[before] - n[key])
+    assert 0 < ours < repeated
+
+
+@pytest.mark.parametrize("job", [
+    visitors.sessionize_visitors, visitors.session_entry_exit, visitors.page_transitions, visitors.visitors_per_day,
+    visitors.visitor_retention, visitors.campaign_first_touch, deliveries.fields_header_check,
+])
+def test_log_is_read_once(spark, sf, job):
+    df = job(spark, sf)
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.count("FileScan parquet") == 1
+
+
 def test_top_cities_and_geo_coverage_agree(spark, sf):
     cov = traffic.geo_coverage(spark, sf).agg(F.sum("requests"), F.sum("geo_matched")).first()
     t = LogTables.read(spark, sf)
