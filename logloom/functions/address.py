@@ -11,7 +11,7 @@ def ipv4_number(ip: Column) -> Column:
     """a*2^24 + b*2^16 + c*2^8 + d for four dot-joined groups of 1 to 3
     decimal digits each at most 255; NULL for anything else (IPv6, '-',
     signs, spaces, five groups ...)."""
-    octets = [F.regexp_extract(ip, _IPV4, i).cast("long") for i in range(1, 5)]
+    octets = [F.regexp_extract(ip, _IPV4, i).try_cast("long") for i in range(1, 5)]
     ok = ip.rlike(_IPV4)
     for o in octets:
         ok = ok & (o <= 255)
@@ -33,3 +33,32 @@ def address_kind(ip: Column) -> Column:
         .when(ip.rlike(_IPV6), F.lit("ipv6"))
         .otherwise(F.lit("invalid"))
     )
+
+
+def ipv6_bits(ip: Column) -> Column:
+    """The 128 binary digits of an IPv6 address as text; NULL for anything else.
+
+    Takes full form, one '::' for one or more zero groups, and a dotted IPv4
+    tail; letter case and leading zeros don't matter."""
+    tail = ipv4_number(F.regexp_extract(ip, r":([0-9.]+)\z", 1))
+    tail_groups = F.concat(
+        F.hex(F.shiftright(tail, 16)), F.lit(":"), F.hex(tail.bitwiseAND(F.lit(0xFFFF)))
+    )
+    plain = F.when(ip.contains("."), F.concat(F.regexp_extract(ip, r"^(.*:)[0-9.]+\z", 1), tail_groups)).otherwise(ip)
+    halves = F.split(plain, "::", -1)
+
+    def groups(half: Column) -> Column:
+        return F.when(half == "", F.array().cast("array<string>")).otherwise(F.split(half, ":", -1))
+
+    left = groups(F.get(halves, 0))
+    right = F.coalesce(groups(F.get(halves, 1)), F.array().cast("array<string>"))
+    n = F.size(left) + F.size(right)
+    short = F.size(halves) == 2
+    well_formed = (
+        (F.size(halves) <= 2)
+        & F.when(short, n <= 7).otherwise(n == 8)
+        & F.forall(F.concat(left, right), lambda g: g.rlike(r"^[0-9A-Fa-f]{1,4}\z"))
+    )
+    every = F.concat(left, F.array_repeat(F.lit("0"), F.greatest(F.lit(8) - n, F.lit(0))), right)
+    bits = F.array_join(F.transform(every, lambda g: F.lpad(F.conv(g, 16, 2), 16, "0")), "")
+    return F.when(ip.contains(":") & well_formed, bits)

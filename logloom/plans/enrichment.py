@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.address import address_kind, ipv4_number
-from ..operators import iprange
+from ..operators import ip6, iprange
 from ..operators import useragent as U
 from ..schema import AGENT_COLUMNS, GEO_COLUMNS, NETWORK_COLUMNS
 from ..sources.tables import as_tables
@@ -28,6 +28,13 @@ def network_enrich(spark: SparkSession, source) -> DataFrame:
     return iprange.network_enrich(req, t.network_ranges)
 
 
+def ip6_enrich(spark: SparkSession, source) -> DataFrame:
+    """delivery_id, line_no, cIp of every request from an IPv6 address, and what
+    the most specific network that holds it says about its place and owner."""
+    t = as_tables(spark, source)
+    return ip6.ip6_enrich(requests(t).select("delivery_id", "line_no", "cIp"), t.ip6_ranges)
+
+
 def _agents(spark: SparkSession, source, kind: str) -> DataFrame:
     t = as_tables(spark, source)
     rules = U.AgentRules.load(t.agent_rules)

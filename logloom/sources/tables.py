@@ -6,6 +6,7 @@ log_files      the collectors' manifest, one row per delivery
 geo_ranges     IPv4 location ranges
 network_ranges IPv4 network-owner ranges
 agent_rules    ordered user-agent classification rules
+ip6_ranges     IPv6 location and owner networks
 """
 
 from __future__ import annotations
@@ -14,7 +15,8 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-TABLE_NAMES = ("access_lines", "log_files", "geo_ranges", "network_ranges", "agent_rules")
+TABLE_NAMES = ("access_lines", "log_files", "geo_ranges", "network_ranges", "agent_rules", "ip6_ranges")
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
@@ -64,6 +66,10 @@ class LogTables:
     def agent_rules(self) -> DataFrame:
         return self.table("agent_rules")
 
+    @property
+    def ip6_ranges(self) -> DataFrame:
+        return self.table("ip6_ranges")
+
 
 def as_tables(spark: SparkSession, source) -> LogTables:
     """A folder path or an existing LogTables."""
