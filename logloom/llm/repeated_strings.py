@@ -31,6 +31,9 @@ MIN_BYTES = 400
 BLOCK = 1 << 20
 #: Grams with more different runs are not sorted in one task; see _by_hash.
 GRAM_RUNS = 2000
+#: Nor are grams whose different runs have more bytes than this, as in text
+#: that repeats a phrase for long: there a run can be as long as the text.
+GRAM_BYTES = 2 << 20
 #: Bytes of text whose suffixes a task sorts at a time.
 SORTED_BYTES = 1 << 20
 
@@ -209,27 +212,41 @@ def _sort_grams(min_bytes: int, keep_first: bool):
 
 
 def _by_hash(runs: DataFrame, min_bytes: int, keep_first: bool) -> DataFrame:
-    """What _sort_grams finds, for grams with very many different runs: every
-    place becomes a row with a hash of its string, and Spark counts them."""
+    """What _sort_grams finds, for grams with very many or very long different
+    runs: every different string of a run becomes a row with its hash, and
+    Spark counts them.  Strings that a run itself repeats are found on the way."""
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for run in batch.to_pylist():
                 data, n = run["data"], run["n"]
+                first: dict[bytes, int] = {}
+                same = np.array([first.setdefault(xxhash.xxh3_128_digest(data[i : i + min_bytes]), i) for i in range(n)])
+                again = np.flatnonzero(same != np.arange(n) if keep_first else np.bincount(same, minlength=n)[same] > 1)
+                known = _spans(np.full(len(again), run["doc"]), run["start"] + again, min_bytes)
+                start = run["start"] + np.array(list(first.values()))
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array([xxhash.xxh3_128_digest(data[i : i + min_bytes]) for i in range(n)], pa.binary()),
-                        pa.array(np.full(n, run["doc"])), pa.array(run["start"] + np.arange(n)),
+                        pa.array([*first, *[None] * len(known)], pa.binary()), pa.array(np.full(len(first) + len(known), run["doc"])),
+                        pa.array(np.concatenate((start, known.column("start").to_numpy()))),
+                        pa.array(np.concatenate((start + min_bytes, known.column("end").to_numpy()))),
                     ],
-                    ["string", "doc", "start"],
+                    ["string", "doc", "start", "end"],
                 )
 
-    strings = runs.mapInArrow(cut, "string binary, doc bigint, start bigint")
+    def join(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield _spans(batch.column("doc").to_numpy(), batch.column("start").to_numpy(), min_bytes)
+
+    strings = stored(runs.mapInArrow(cut, "string binary, doc bigint, start bigint, end bigint"), "strings")
+    known = strings.where("string is null").select("doc", "start", "end")
+    strings = strings.where("string is not null").select("string", "doc", "start")
     counts = strings.groupBy("string").agg(F.count("*").alias("n"), F.min(F.struct("doc", "start")).alias("first"))
     found = strings.join(counts.where("n > 1"), "string")
     if keep_first:
         found = found.where("struct(doc, start) > first")
-    return found.select("doc", "start", (F.col("start") + min_bytes).alias("end"))
+    places = found.select("doc", "start").repartition("doc").sortWithinPartitions("doc", "start")
+    return known.union(places.mapInArrow(join, "doc bigint, start bigint, end bigint"))
 
 
 def repeated_spans(
@@ -251,9 +268,11 @@ def repeated_spans(
         copied = copied.where("struct(doc, start) > struct(first.doc, first.start)")
     whole = copied.select("doc", "start", (F.col("start") + F.col("n") + (min_bytes - 1)).alias("end"))
 
-    sizes = kinds.groupBy("gram").agg(F.count("*").alias("kinds"), F.max("again").alias("again"))
-    sizes = sizes.where("kinds > 1 or again").select("gram", "kinds")
-    mixed = kinds.join(sizes, "gram").select("gram", "first.*", (F.col("kinds") > gram_runs).alias("crowded"))
+    size = F.sum(F.col("first.n") + (min_bytes - 1)).alias("size")
+    sizes = kinds.groupBy("gram").agg(F.count("*").alias("kinds"), F.max("again").alias("again"), size)
+    crowded = (F.col("kinds") > gram_runs) | (F.col("size") > GRAM_BYTES)
+    sizes = sizes.where("kinds > 1 or again").select("gram", crowded.alias("crowded"))
+    mixed = kinds.join(sizes, "gram").select("gram", "first.*", "crowded")
     wanted = mixed.groupBy("doc").agg(F.collect_list(F.struct("gram", "start", "n", "crowded")).alias("runs"))
     cut = docs.select("doc", "text").join(wanted.hint("shuffle_hash"), "doc").mapInArrow(
         _cutter(min_bytes), "gram bigint, crowded boolean, doc bigint, start bigint, n bigint, data binary"
