@@ -42,6 +42,12 @@ _FOUND = re.compile(
     re.VERBOSE | re.ASCII,
 )
 _HINT = re.compile("[0-9@]")
+# Numbers that stand for themselves beside others: unbroken ones, and cards in their usual groups.
+_OWN_NUMBER = re.compile(
+    r"(?<!\w)(?=(\d{13,19}(?!\w)|\d{4}([ -])(?:\d{4}\2\d{4}\2\d{4}|\d{6}\2\d{4,5})(?!\w)))", re.ASCII
+)
+# An IBAN's country and check digits; the groups after them are one number.
+_IBAN_START = re.compile(r"(?<!\w)[A-Z]{2}\d\d[ -]$", re.ASCII)
 
 
 class Permutation:
@@ -83,6 +89,28 @@ def _check_digit(digits: str) -> str:
     return str(-total % 10)
 
 
+def _is_card(value: str) -> bool:
+    digits = re.sub(r"\D", "", value)
+    return _check_digit(digits[:-1]) == digits[-1]
+
+
+def _own_number(line: str, start: int, end: int) -> tuple[int, int] | None:
+    """Where the first number stands that begins from start to end and isn't
+    part of a longer one: an unbroken one, or a valid card in its usual groups."""
+    if _IBAN_START.search(line, max(0, start - 5), start):
+        return None
+    for found in _OWN_NUMBER.finditer(line, start, end + 24):  # no such number is longer
+        if found.start() >= end:
+            break
+        if not found[2] or _is_card(found[1]):
+            return found.span(1)
+    return None
+
+
+def _holds_card(value: str) -> bool:
+    return _own_number(value, 0, len(value)) not in (None, (0, len(value)))
+
+
 def _permute_chars(value: str, move: Callable[[int, int], int], keep: int = 0) -> str:
     """Exchanges the digits and letters after the first keep of them, each
     position within its own kind; everything else stays in place."""
@@ -139,11 +167,16 @@ def pseudonym(kind: str, value: str, move: Callable[[int, int], int]) -> str | N
         country = len(re.match(r"\+?(\d*)", value)[1]) if re.match(r"\+\d+\D", value) else 0
         return _permute_chars(value, move, keep=country)
     if kind == "account":
-        digits = re.sub(r"\D", "", value)
-        if _check_digit(digits[:-1]) == digits[-1]:  # a card number stays a valid one
-            digits = _permute_chars(digits[:-1], move)
-            left = iter(digits + _check_digit(digits))
-            return re.sub(r"\d", lambda _: next(left), value)
+        card, holds, new = _is_card(value), _holds_card(value), value
+        while True:  # a card number stays a valid one, any other an invalid one, and none gets a card inside
+            if card:
+                digits = _permute_chars(re.sub(r"\D", "", new)[:-1], move)
+                left = iter(digits + _check_digit(digits))
+                new = re.sub(r"\d", lambda _: next(left), new)
+            else:
+                new = _permute_chars(new, move)
+            if _is_card(new) == card and _holds_card(new) == holds:
+                return new
     return _permute_chars(value, move)
 
 
@@ -151,16 +184,24 @@ def pseudonymise_text(text: str, permutation: Permutation, back: bool = False) -
     """The text with pseudonyms, and how many values of each kind it had."""
     counts: Counter = Counter()
 
-    def exchange(found: re.Match) -> str:
-        kind = found.lastgroup
-        new = pseudonym(kind, found[0], lambda value, size: permutation(value, size, back))
-        if new is None:
-            return found[0]
-        counts[kind] += 1
-        return new
+    def exchange(line: str, at: int, end: int) -> str:
+        parts = []
+        while found := _FOUND.search(line, at, end):
+            kind, (start, stop) = found.lastgroup, found.span()
+            parts.append(line[at:start])
+            if kind == "account" and (own := _own_number(line, start, stop)):
+                if own[0] > start:
+                    parts.append(exchange(line, start, own[0]))
+                start, stop = own
+            new = pseudonym(kind, line[start:stop], lambda value, size: permutation(value, size, back))
+            if new is not None:
+                counts[kind] += 1
+            parts.append(line[start:stop] if new is None else new)
+            at = stop
+        return "".join([*parts, line[at:end]])
 
     # No value crosses a line break, so lines without a digit or @ need no closer look.
-    lines = [_FOUND.sub(exchange, line) if _HINT.search(line) else line for line in text.split("\n")]
+    lines = [exchange(line, 0, len(line)) if _HINT.search(line) else line for line in text.split("\n")]
     return "\n".join(lines), counts
 
 
@@ -175,7 +216,8 @@ def pseudonymise(docs: DataFrame, key: str, counts: str | None = None) -> DataFr
     dates, social security numbers, account numbers of 13 to 19 digits and
     hexadecimal keys of 32 or more characters are replaced.  Impossible dates
     and addresses are no such values and stay; a number that passes the card
-    check gives one that does."""
+    check gives one that does.  A short number beside an unbroken number or a
+    valid card, such as an expiry date, is no part of it and stays."""
     column = counts or free_name(docs, "found")
     shown = docs.withColumn(column, F.lit(None).cast(T.MapType(T.StringType(), T.LongType())))
 
