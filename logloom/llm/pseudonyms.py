@@ -34,7 +34,9 @@ _FOUND = re.compile(
   | (?<!\.) (?P<ip> \d{1,3}(?:\.\d{1,3}){3} ) (?!\.?\d)
   | (?<!-) (?P<iso_date> \d{4}-\d\d-\d\d ) (?![\w-])
   | (?<!/) (?P<date> \d\d/\d\d/\d{4} ) (?![\w/])
-  | (?P<phone> \+\d{1,3}[ ]?(?:\(\d{1,4}\)[ ]?)?\d{2,4}(?:[ -]?\d{2,4}){1,3} | \(\d{3}\)[ ]\d{3}-\d{4} ) (?!\w)
+  | (?P<phone> \+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,3}
+      | (?<!\d[.-]) (?: (?:1[ .-]?)?\(\d{3}\)[ .-]? | (?:1[ .-])?\d{3}[ .-] ) \d{3}[ .-]?\d{4} (?![.-]\d)
+      | (?<!\d[.-]) 1?[2-9]\d\d[2-9]\d{6} (?![.-]\d) ) (?!\w)
   | (?<!-) (?P<ssn> \d{3}-\d\d-\d{4} ) (?![\w-])
   | (?P<account> \d(?:[ -]?\d){12,18} ) (?!\w)
   | (?P<secret> [0-9a-f]{32,} | [0-9A-F]{32,} ) (?!\w)
@@ -42,6 +44,10 @@ _FOUND = re.compile(
     re.VERBOSE | re.ASCII,
 )
 _HINT = re.compile("[0-9@]")
+# The country code that a phone number's digits begin with: one digit, two or three.
+_COUNTRY = re.compile(r"[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}", re.ASCII)
+# Ten digits that are a phone number without anything between them.
+_AREA_NUMBER = re.compile(r"[2-9]\d\d[2-9]\d{6}", re.ASCII)
 # Numbers that stand for themselves beside others: unbroken ones, and cards in their usual groups.
 _OWN_NUMBER = re.compile(
     r"(?<!\w)(?=(\d{13,19}(?!\w)|\d{4}([ -])(?:\d{4}\2\d{4}\2\d{4}|\d{6}\2\d{4,5})(?!\w)))", re.ASCII
@@ -164,8 +170,13 @@ def pseudonym(kind: str, value: str, move: Callable[[int, int], int]) -> str | N
                 new = _date(new, "%m/%d/%Y", move)
         return new
     if kind == "phone":
-        country = len(re.match(r"\+?(\d*)", value)[1]) if re.match(r"\+\d+\D", value) else 0
-        return _permute_chars(value, move, keep=country)
+        digits = re.sub(r"\D", "", value)
+        country = _COUNTRY.match(digits).end() if value[0] == "+" or len(digits) == 11 else 0
+        plain, new = _AREA_NUMBER.fullmatch(digits[country:]) is not None, value
+        while True:  # every form of a number gets the same digits, so all must be found without separators or none
+            new = _permute_chars(new, move, keep=country)
+            if (_AREA_NUMBER.fullmatch(re.sub(r"\D", "", new)[country:]) is not None) == plain:
+                return new
     if kind == "account":
         card, holds, new = _is_card(value), _holds_card(value), value
         while True:  # a card number stays a valid one, any other an invalid one, and none gets a card inside
@@ -212,8 +223,8 @@ def pseudonymise(docs: DataFrame, key: str, counts: str | None = None) -> DataFr
     counts: name of an added column, a map from the kind of value to how many
     were replaced.  A null text stays null.
 
-    E-mail names, IPv4 addresses, phone numbers with a country or area code,
-    dates, social security numbers, account numbers of 13 to 19 digits and
+    E-mail names, IPv4 addresses, phone numbers with a country or area code
+    (with spaces, dashes, dots, brackets or nothing between the parts), dates, social security numbers, account numbers of 13 to 19 digits and
     hexadecimal keys of 32 or more characters are replaced.  Impossible dates
     and addresses are no such values and stay; a number that passes the card
     check gives one that does.  A short number beside an unbroken number or a
