@@ -2,10 +2,11 @@
 
 Every text is cut into overlapping windows of six words, that is of two
 five-word shingles.  A window's MinHash signature has a few bands of one hash
-each.  A notice in a text has at least two windows that share half or more of
-their shingles with the notice, and with six bands one of them meets the
-notice's own bands with a probability over 99.97%.  What share of a retrieved
-notice's shingles stands around the window is then counted exactly."""
+each, in pairs that order the hashes in opposite ways, so each shingle of a
+window is the least one in some band.  A text that holds most of a notice
+shares a whole window with it, or its only shingle, and so meets one of its
+bands.  What share of a retrieved notice's shingles stands around the window is
+then counted exactly."""
 
 from __future__ import annotations
 
@@ -58,8 +59,10 @@ def _shingles(text: Column) -> Column:
 
 def _bands(shingles: Column, i: Column) -> list[Column]:
     """The bands of the window at i: the least hash of its shingles, with the
-    bits of all hashes flipped in another way for each band."""
-    masks = [random.Random(k).getrandbits(63) for k in range(BANDS)]
+    bits of all hashes flipped in another way for each band, and in the second
+    half of the bands opposite to the first."""
+    masks = [random.Random(k).getrandbits(64) - (1 << 63) for k in range(BANDS // 2)]
+    masks += [~m for m in masks]
     return [
         F.least(F.get(shingles, i).bitwiseXOR(F.lit(m)), F.get(shingles, i + 1).bitwiseXOR(F.lit(m))) for m in masks
     ]
