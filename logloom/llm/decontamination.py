@@ -20,6 +20,8 @@ from logloom.llm.arrow import slices, table
 from logloom.runtime import free_name, stored
 
 WINDOW_WORDS = 10
+#: Items of fewer words are common phrases; finding one is no reason to drop a document.
+MIN_ITEM_WORDS = 5
 #: Benchmark text that one broadcast may hold.
 BROADCAST_BYTES = 8 << 20
 
@@ -153,10 +155,16 @@ def _scanner(shared, window: int, column: str):
     return scan
 
 
-def without_benchmark_documents(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """The rows of docs that hold no benchmark window, all columns unchanged."""
+def without_benchmark_documents(
+    docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, min_item_words: int = MIN_ITEM_WORDS
+) -> DataFrame:
+    """The rows of docs that hold no benchmark window, all columns unchanged.
+
+    Items of fewer than min_item_words words drop no document, as one or two
+    common words stand in most texts; mark_benchmark_words still marks them."""
     column = free_name(docs, "hits")
-    marked = mark_benchmark_words(docs, benchmark, column, window)
+    words = F.array_remove(F.split("text", r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"), "")
+    marked = mark_benchmark_words(docs, benchmark.where(F.size(words) >= min_item_words), column, window)
     return marked.where(F.col(column)["n_hit"] == 0).drop(column)
 
 
