@@ -143,31 +143,28 @@ def _block_vectors(batches: Iterable[pa.RecordBatch], dimensions: int) -> Iterat
             yield batch.column("vec_ids")[k].values, data.reshape(-1, dimensions).astype(np.int64)
 
 
-def _totals(blocks: DataFrame, centroids: np.ndarray) -> dict[int, tuple[int, int, list[int]]]:
-    """By cluster: its number of vectors, their distances added up, and their
-    sum by component.  Each task adds up its own blocks first."""
+def _totals(blocks: DataFrame, centroids: np.ndarray) -> dict[int, list[int]]:
+    """By cluster: the sum of its vectors by component, then their distances
+    added up, and their number.  Each task adds up its own blocks first."""
     k, dimensions = centroids.shape
 
     def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # One number more than components: the distances come last.
-        sums, sizes = np.zeros((k, dimensions + 1), dtype=object), np.zeros(k, dtype=np.int64)
+        sums = np.zeros((k, dimensions + 2), dtype=object)
         for _, vectors in _block_vectors(batches, dimensions):
             cluster, distance = nearest(vectors, centroids)
-            sizes += np.bincount(cluster, minlength=k)
             for c in np.unique(cluster):
                 own = cluster == c
-                sums[c] += np.append(vectors[own].sum(axis=0).astype(object), sum(distance[own].tolist()))
-        used = np.flatnonzero(sizes)
-        numbers = pa.array([[Decimal(int(x)) for x in sums[c]] for c in used], pa.list_(pa.decimal128(38, 0)))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(used, pa.int32()), pa.array(sizes[used]), numbers], ["cluster", "size", "sums"]
-        )
-
-    added = blocks.mapInArrow(add, "cluster int, size bigint, sums array<decimal(38,0)>").groupBy("cluster").agg(
-        F.sum("size").alias("size"), F.array(*[F.sum(F.col("sums")[i]) for i in range(dimensions + 1)]).alias("sums")
-    )
-    rows = added.collect()  # one row a cluster
-    return {r["cluster"]: (r["size"], int(r["sums"][-1]), [int(x) for x in r["sums"][:-1]]) for r in rows}
+                sums[c] += np.array([*vectors[own].sum(axis=0).tolist(), sum(distance[own].tolist()), int(own.sum())], dtype=object)
+        used = np.flatnonzero(sums[:, -1])
+        number, column = np.repeat(used, dimensions + 2), np.tile(np.arange(dimensions + 2), len(used))
+        values = pa.array(map(Decimal, sums[used].ravel().tolist()), pa.decimal128(38, 0))
+        yield pa.RecordBatch.from_arrays([pa.array(number, pa.int32()), pa.array(column, pa.int32()), values], ["cluster", "column", "value"])
+
+    added = blocks.mapInArrow(add, "cluster int, column int, value decimal(38,0)").groupBy("cluster", "column").agg(F.sum("value"))
+    totals: dict[int, list[int]] = {}
+    for cluster, _, value in sorted(map(tuple, added.collect())):  # a row for each component of a centroid
+        totals.setdefault(cluster, []).append(int(value))
+    return totals
 
 
 def cluster_vectors(vectors: DataFrame, clusters: int = 16, rounds: int = 3, dimensions: int = 64, seed: int = 1) -> DataFrame:
@@ -197,9 +194,9 @@ def cluster_vectors(vectors: DataFrame, clusters: int = 16, rounds: int = 3, dim
         blocks = vectors.sparkSession.createDataFrame([], f"vec_ids array<{vectors.schema['vec_id'].dataType.simpleString()}>, vectors binary")
     for _ in range(rounds if first else 0):
         centroids = centroids.copy()
-        for c, (size, _, sums) in _totals(blocks, centroids).items():
+        for c, (*sums, _, size) in _totals(blocks, centroids).items():
             centroids[c] = [x // size for x in sums]
-    spread = {c: distance for c, (_, distance, _) in _totals(blocks, centroids).items()} if first else {}
+    spread = {c: total[-2] for c, total in _totals(blocks, centroids).items()} if first else {}
     inertia = min(sum(spread.values()), _LONG_MAX)
     own_inertia = np.array([min(spread.get(c, 0), _LONG_MAX) for c in range(len(centroids))], dtype=np.int64)
     digests = np.array([hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in centroids.tolist()], dtype=object)
