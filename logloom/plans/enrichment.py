@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ..functions.address import address_kind, ipv4_number
 from ..operators import ip6, iprange
 from ..operators import useragent as U
+from ..runtime import free_name
 from ..schema import AGENT_COLUMNS, GEO_COLUMNS, NETWORK_COLUMNS
 from ..sources.tables import as_tables
 from .requests import REQUESTS_SQL, requests
@@ -64,13 +65,14 @@ def enrichment_errors(
     """Add `error` under strict checks: an address that is not IPv4 fails
     first (with strict_ip), then an agent no browser rule knows (with
     strict_ua); NULL when the checks pass."""
+    known = free_name(req, "known")
+    checked = U.with_browser_known(req, rules, known) if strict_ua else req.withColumn(known, F.lit(True))
     ip_bad = ipv4_number(F.col("cIp")).isNull() & F.lit(strict_ip)
-    ua_bad = ~U.browser_known(req, rules) & F.lit(strict_ua)
     error = (
         F.when(ip_bad, F.concat(F.lit("Enrichment failed: [not an IPv4 address: "), F.col("cIp"), F.lit("]")))
-        .when(ua_bad, F.concat(F.lit("Enrichment failed: [unknown user agent: "), F.col("csUserAgent"), F.lit("]")))
+        .when(~F.col(known), F.concat(F.lit("Enrichment failed: [unknown user agent: "), F.col("csUserAgent"), F.lit("]")))
     )
-    return req.withColumn("error", error)
+    return checked.withColumn("error", error).drop(known)
 
 
 def enrichment_rejects(spark: SparkSession, source) -> DataFrame:

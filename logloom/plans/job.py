@@ -2,13 +2,13 @@
 rejects out.
 
     lines -> drop comments -> split -> route
-      good -> request columns + query pivot + location + network + agent
-              -> (strict checks) -> wide table -> CSV
+      good -> (strict checks) -> request columns + query pivot + location
+              + network + agent -> wide table -> CSV
       bad  -> 'Line [...] doesn't conform format' -> text
 
 There is no shuffle on the request side: both range lookups are broadcast
 hash joins against segment tables of checked size, and agent labels are
-CASE expressions compiled from the rule table.  Each input split flows to
+expressions over a short rule table.  Each input split flows to
 one output file.
 """
 
@@ -74,21 +74,21 @@ def enrich_requests(
     origin = [c for c in ("delivery_id", "path", "line_no") if c in t.access_lines.columns]
     lines = t.access_lines.select(*origin, "line")
     strict = strict_ip or strict_ua
-    good, bad = P.route_good_bad(lines.withColumn("raw_line", F.col("line")) if strict else lines)
+    req, bad = P.route_good_bad(lines.withColumn("raw_line", F.col("line")) if strict else lines)
     bad = bad.drop("raw_line")
-    # Only requests reach the pivot and the lookups; rejects skip them.
-    req = Q.query_columns(good, dotted_names=True)
-    req = iprange.geo_enrich(req, t.geo_ranges)
-    req = iprange.network_enrich(req, t.network_ranges)
     rules = U.AgentRules.load(t.agent_rules)
-    req = U.ua_all(req, rules)
     if strict:
+        # Before the lookups, which only requests that pass then pay for.
         checked = enrichment_errors(req, rules, strict_ip=strict_ip, strict_ua=strict_ua)
         rejected = checked.where(F.col("error").isNotNull()).select(
             *origin, F.col("raw_line").alias("line"), "error"
         )
         req = checked.where(F.col("error").isNull()).drop("error", "raw_line")
         bad = bad.unionByName(rejected)
+    req = Q.query_columns(req, dotted_names=True)
+    req = iprange.geo_enrich(req, t.geo_ranges)
+    req = iprange.network_enrich(req, t.network_ranges)
+    req = U.ua_all(req, rules)
     return JobOutput(req, bad)
 
 

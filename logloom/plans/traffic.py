@@ -301,7 +301,7 @@ def unknown_agents(spark: SparkSession, source) -> DataFrame:
     t = as_tables(spark, source)
     rules = U.AgentRules.load(t.agent_rules)
     req = report_requests(t)
-    unknown = req.where(~U.browser_known(req, rules))
+    unknown = U.with_browser_known(req, rules, "browser_known").where(~F.col("browser_known"))
     return unknown.groupBy("csUserAgent").agg(
         F.count(F.lit(1)).alias("requests"),
         F.count_distinct("cIp").alias("addresses"),
