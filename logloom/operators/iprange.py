@@ -28,6 +28,7 @@ DEFAULT_BUCKET_BITS = 16
 DEFAULT_BROADCAST_MAX_ROWS = 500_000
 
 _LK = "_lk_"
+SEGMENT = ["bucket", "seg_start", "seg_end"]
 
 
 def valid_ranges(ranges: DataFrame) -> DataFrame:
@@ -39,17 +40,17 @@ def _bucket(c: Column, bits: int) -> Column:
     return F.shiftright(c, bits)
 
 
-def elementary_segments(
+def covering_ranges(
     ranges: DataFrame,
-    attrs: Sequence[str],
+    columns: Sequence[str],
     order_key: Sequence[Column],
     bucket_bits: int = DEFAULT_BUCKET_BITS,
 ) -> DataFrame:
-    """Disjoint segments (bucket, seg_start, seg_end, *attrs) covering every
-    address some valid range holds.  Within a segment the set of covering
-    ranges is constant; the one with the smallest order_key applies."""
+    """Disjoint segments (bucket, seg_start, seg_end) covering every address
+    some valid range holds, a row for each range that holds the segment: its
+    columns, and order_key as _order.  No range starts or ends inside a segment."""
     valid = valid_ranges(ranges).select(
-        "ip_start", "ip_end", *attrs, F.struct(*order_key).alias("_order")
+        "ip_start", "ip_end", *columns, F.struct(*order_key).alias("_order")
     )
     touched = valid.select(
         "*",
@@ -68,25 +69,38 @@ def elementary_segments(
         )
         .distinct()
     )
+    segments = segments_between(points, bucket_bits)
+    return segments.join(
+        touched.alias("r"),
+        (segments["bucket"] == F.col("r.bucket"))
+        & (F.col("r.ip_start") <= segments["seg_start"])
+        & (segments["seg_start"] <= F.col("r.ip_end")),
+    ).select(*[segments[c] for c in SEGMENT], *[F.col(f"r.{c}").alias(c) for c in columns], "r._order")
+
+
+def segments_between(points: DataFrame, bucket_bits: int) -> DataFrame:
+    """From each cut point (bucket, p) to the next one or the bucket's end."""
     w = Window.partitionBy("bucket").orderBy("p")
     bucket_last = F.shiftleft(F.col("bucket") + 1, bucket_bits) - 1
-    segments = points.select(
+    return points.select(
         "bucket",
         F.col("p").alias("seg_start"),
         F.coalesce(F.lead("p").over(w) - 1, bucket_last).alias("seg_end"),
     )
-    covered = segments.join(
-        touched.alias("r"),
-        (segments["bucket"] == F.col("r.bucket"))
-        & (F.col("r.ip_start") <= segments["seg_start"])
-        & (segments["seg_start"] <= F.col("r.ip_end")),
-    )
-    winner = F.min_by(F.struct(*[F.col(f"r.{a}").alias(a) for a in attrs]), F.col("r._order"))
-    return (
-        covered.groupBy(segments["bucket"], segments["seg_start"], segments["seg_end"])
-        .agg(winner.alias("_w"))
-        .select("bucket", "seg_start", "seg_end", *[F.col(f"_w.{a}").alias(a) for a in attrs])
-    )
+
+
+def elementary_segments(
+    ranges: DataFrame,
+    attrs: Sequence[str],
+    order_key: Sequence[Column],
+    bucket_bits: int = DEFAULT_BUCKET_BITS,
+) -> DataFrame:
+    """Disjoint segments (bucket, seg_start, seg_end, *attrs) covering every
+    address some valid range holds.  Of the ranges that hold a segment the one
+    with the smallest order_key applies."""
+    covered = covering_ranges(ranges, attrs, order_key, bucket_bits)
+    winner = F.min_by(F.struct(*attrs), "_order")
+    return covered.groupBy(*SEGMENT).agg(winner.alias("_w")).select(*SEGMENT, "_w.*")
 
 
 def _segment_bound(ranges: DataFrame, bucket_bits: int) -> int:
@@ -135,6 +149,17 @@ def range_lookup(
     return joined.select(*columns_of(df), *[F.col(f"{_LK}{o}").alias(o) for o in out_names], *extra)
 
 
+def geo_order() -> list[Column]:
+    """Among location ranges that hold an address, the smallest applies."""
+    return [-F.col("ip_start"), F.col("ip_end"), F.col("country_code")]
+
+
+def network_order() -> list[Column]:
+    """Among network ranges that hold an address, the smallest applies."""
+    names = [c for name in ("isp", "organization", "domain", "netspeed") for c in (F.col(name).isNull(), F.col(name))]
+    return [-F.col("ip_start"), F.col("ip_end"), *names]
+
+
 def geo_enrich(
     df: DataFrame,
     geo_ranges: DataFrame,
@@ -146,8 +171,7 @@ def geo_enrich(
     smallest country_code applies; unmatched rows keep NULLs."""
     out = list(GEO_SOURCE)
     attrs = [GEO_SOURCE[o] for o in out]
-    order = [-F.col("ip_start"), F.col("ip_end"), F.col("country_code")]
-    return range_lookup(df, ipv4_number(F.col(ip_col)), geo_ranges, attrs, order, out, **kw)
+    return range_lookup(df, ipv4_number(F.col(ip_col)), geo_ranges, attrs, geo_order(), out, **kw)
 
 
 def network_enrich(
@@ -161,12 +185,7 @@ def network_enrich(
     ip_end, then smallest isp (NULL last) applies."""
     out = list(NETWORK_SOURCE)
     attrs = [NETWORK_SOURCE[o] for o in out]
-    order = [
-        -F.col("ip_start"), F.col("ip_end"), F.col("isp").isNull(), F.col("isp"),
-        F.col("organization").isNull(), F.col("organization"),
-        F.col("domain").isNull(), F.col("domain"), F.col("netspeed").isNull(), F.col("netspeed"),
-    ]
-    return range_lookup(df, ipv4_number(F.col(ip_col)), network_ranges, attrs, order, out, **kw)
+    return range_lookup(df, ipv4_number(F.col(ip_col)), network_ranges, attrs, network_order(), out, **kw)
 
 
 def range_problems(ranges: DataFrame, bucket_bits: int = DEFAULT_BUCKET_BITS) -> DataFrame:

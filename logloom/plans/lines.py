@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ..operators import parse as P
 from ..operators import querystring as Q
+from ..operators.lineforms import kind_report, with_kind
 from ..sources.tables import as_tables
 from ..schema import TRACKED_KEYS as _KEYS
 from .requests import REQUESTS_SQL, query_value_sql, requests
@@ -32,6 +33,16 @@ def format_rejects(spark: SparkSession, source) -> DataFrame:
     return P.format_rejects(_lines(spark, source))
 
 
+def reject_kinds(spark: SparkSession, source) -> DataFrame:
+    """delivery_id, line_no and kind of every rejected line, by its form."""
+    return with_kind(format_rejects(spark, source)).select("delivery_id", "line_no", "kind")
+
+
+def reject_kind_report(spark: SparkSession, source) -> DataFrame:
+    """Each kind of rejected lines with its number of lines and one example."""
+    return kind_report(with_kind(format_rejects(spark, source)))
+
+
 def request_columns(spark: SparkSession, source) -> DataFrame:
     """delivery_id, line_no and the 12 request fields kept in the output."""
     return P.request_columns(requests(as_tables(spark, source)))
