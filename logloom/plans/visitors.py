@@ -318,19 +318,19 @@ def traffic_anomalies(spark: SparkSession, source, z: float = 3.0) -> DataFrame:
 _FPC_ID = r"WT_FPC=id=([^:;]*)"
 
 
+def request_ids() -> Column:
+    """The different ids of a request: WT.vtid, WT.co_f and the id in its WT_FPC cookie."""
+    cookie_id = F.regexp_extract("csCookies", _FPC_ID, 1)
+    return F.array_distinct(F.filter(F.array(F.col("visitor"), F.col("cookie_id_param"), cookie_id), lambda x: x != ""))
+
+
 def visitor_id_stitching(spark: SparkSession, source) -> DataFrame:
     """Connected components of ids seen together in one request, over chains
     of any length.
 
-    Ids of a request are WT.vtid, WT.co_f and the id in its WT_FPC cookie.
-    Each request links its ids to their smallest one."""
+    Each request links its request_ids to their smallest one."""
     t = as_tables(spark, source)
-    req = report_requests(t)
-    ids = F.filter(
-        F.array(F.col("visitor"), F.col("cookie_id_param"), F.regexp_extract("csCookies", _FPC_ID, 1)),
-        lambda x: x != "",
-    )
-    sets = req.select(F.array_distinct(ids).alias("ids")).where(F.size("ids") > 0)
+    sets = report_requests(t).select(request_ids().alias("ids")).where(F.size("ids") > 0)
     star = cut_lineage(sets.select(F.explode("ids").alias("id"), F.array_min("ids").alias("m")).distinct())
     joined = connected_components(star).withColumnRenamed("node", "id")
     label = star.select("id").distinct().join(joined, "id", "left").select(
