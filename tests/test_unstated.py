@@ -178,7 +178,10 @@ def test_device_model_holds_out_well(spark, sf):
 def test_other_models_cover_their_rows(spark, sf):
     bots = models.bot_detector(spark, sf)
     assert bots.where((F.col("bot_score") < 0) | (F.col("bot_score") > 1)).count() == 0
-    addrs = timed(report_requests(LogTables.read(spark, sf))).where(F.col("cIp") != "-").select("cIp").distinct().count()
+    lines = LogTables.read(spark, sf).access_lines.select("delivery_id", "line_no", "line")
+    study = spark.read.parquet(os.path.join(sf, "study_lines.parquet")).selectExpr("0L AS delivery_id", "study_line_id AS line_no", "line")
+    both = LogTables.of(spark, access_lines=lines.unionByName(study))
+    addrs = timed(report_requests(both)).where(F.col("cIp") != "-").select("cIp").distinct().count()
     assert bots.count() == addrs
     fc = models.traffic_forecast(spark, sf)
     per_site = fc.groupBy("dcsId").count().collect()
@@ -189,6 +192,28 @@ def test_other_models_cover_their_rows(spark, sf):
     assert seg.where((F.col("segment") < 0) | (F.col("segment") >= 4)).count() == 0
 
 
+def test_programs_outrank_people(spark, sf):
+    """Known addresses that the model has not learnt from, whose agents all look like browsers."""
+    known = spark.read.parquet(os.path.join(sf, "known_addresses.parquet")).where("held_out")
+    scored = known.join(models.bot_detector(spark, sf), F.col("address") == F.col("cIp")).collect()
+    programs = [r["bot_score"] for r in scored if r["automated"]]
+    people = [r["bot_score"] for r in scored if not r["automated"]]
+    assert len(programs) > 10 and len(people) > 10 and not any(r["rule_robot"] for r in scored)
+    above = sum((a > b) + 0.5 * (a == b) for a in programs for b in people)
+    assert above >= 0.9 * len(programs) * len(people)
+    assert sum(s >= 0.5 for s in programs) >= 0.7 * len(programs)
+
+
+def test_segments_follow_known_habits(spark, sf):
+    """With as many groups as habits, most visitors share their group's most common habit."""
+    study = spark.read.parquet(os.path.join(sf, "study_lines.parquet")).selectExpr("0L AS delivery_id", "study_line_id AS line_no", "line")
+    source = LogTables.of(spark, access_lines=study, agent_rules=LogTables.read(spark, sf).agent_rules)
+    known = spark.read.parquet(os.path.join(sf, "known_visitors.parquet")).withColumnRenamed("segment", "habit")
+    groups = known.join(models.visitor_segments(spark, source, k=4), "visitor").groupBy("segment", "habit").count().collect()
+    largest = {g: max(r["count"] for r in groups if r["segment"] == g) for g in {r["segment"] for r in groups}}
+    assert sum(largest.values()) >= 0.7 * sum(r["count"] for r in groups)
+
+
 def test_forecast_of_new_and_steady_sites(spark):
     rows = [("new", f"2026-03-01 {h:02}:00:00", 10) for h in range(24)]
     rows += [("steady", f"2026-03-{d:02} 05:00:00", 7) for d in range(1, 20)]
