@@ -22,6 +22,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logloom.llm.arrow import slices
+
 START, END = b"<|im_start|>", b"<|im_end|>\n"
 LOSS_ROLE = "assistant"
 _SPANS = "array<struct<start:bigint,end:bigint>>"
@@ -73,12 +75,10 @@ def format_chats(turns: DataFrame) -> DataFrame:
     id_type = turns.schema["conv_id"].dataType.simpleString()
 
     def turn_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not len(batch):
-                continue
-            formatted, start, end = _assembled(pa.Table.from_batches([batch]))
-            order = [batch.column(c) for c in ("conv_id", "turn", "role")]
-            trained = pc.fill_null(pc.equal(batch.column("role"), LOSS_ROLE), False)
+        for rows in (rows for batch in batches for rows, _ in slices(batch)):
+            formatted, start, end = _assembled(pa.Table.from_batches([rows]))
+            order = [rows.column(c) for c in ("conv_id", "turn", "role")]
+            trained = pc.fill_null(pc.equal(rows.column("role"), LOSS_ROLE), False)
             yield pa.RecordBatch.from_arrays(
                 [*order, formatted.cast(pa.string()), trained, pa.array(start), pa.array(end)],
                 ["conv_id", "turn", "role", "formatted", "trained", "start", "end"],
@@ -130,15 +130,14 @@ def chat_digests(turns: DataFrame) -> DataFrame:
     joined) and formatted_chars."""
 
     def digests(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch, texts in (part for batch in batches for part in slices(batch, "formatted")):
             rows = []
-            for formatted, loss in zip(batch.column("formatted").to_pylist(), batch.column("loss").to_pylist()):
-                data = formatted.encode()
+            for data, loss in zip(texts, batch.column("loss").to_pylist()):
                 own = parse_chat(data)
                 said = b"".join(_restored(data[s["start"] : s["end"]]) for s in loss)
                 rows.append((
                     len(own), hashlib.sha256("".join(f"{r}\n{t}\n" for r, t in own).encode()).hexdigest(),
-                    len(said.decode()), hashlib.sha256(said).hexdigest(), len(formatted),
+                    len(said.decode()), hashlib.sha256(said).hexdigest(), len(data.decode()),
                 ))
             if rows:
                 columns = [pa.array(list(c)) for c in zip(*rows)]

@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import ipaddress
 import re
+import secrets
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 
@@ -24,36 +26,44 @@ from logloom.llm.arrow import table
 from logloom.runtime import free_name
 
 ROUNDS = 8
-#: Dates are exchanged within these years.
+#: Dates of these years are exchanged among themselves, and so are all others.
 FIRST_DAY, LAST_DAY = dt.date(1900, 1, 1).toordinal(), dt.date(2099, 12, 31).toordinal()
 
-# Every value starts where no word character stands before it and holds a digit or an @.
+# Every value holds a digit or an @ and, but for some card numbers, starts where no word character stands before it.
 _FOUND = re.compile(
-    r"""(?<!\w)(?=[0-9+(]|[A-Za-z0-9._%+-]+@|[a-fA-F]+[0-9])(?:
+    r"""(?<!\w)(?:
     (?P<email> [A-Za-z0-9][A-Za-z0-9._%+-]* @ (?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,} )
   | (?<!\.) (?P<ip> \d{1,3}(?:\.\d{1,3}){3} ) (?!\.?\d)
+  | (?<!:) (?P<ip6> (?=[0-9A-Fa-f:]*\d) (?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{0,4} ) (?![\w:])
   | (?<!-) (?P<iso_date> \d{4}-\d\d-\d\d ) (?![\w-])
   | (?<!/) (?P<date> \d\d/\d\d/\d{4} ) (?![\w/])
+  | (?<!\.) (?P<dotted_date> \d\d\.\d\d\.\d{4} ) (?!\w|\.\d)
+  | (?P<iban> [A-Z]{2}\d\d (?:[A-Z0-9]{11,30} | (?:[ ][A-Z0-9]{4}){2,7}(?:[ ][A-Z0-9]{1,3})?) ) (?!\w)
+  | (?P<account> \d{13,19} | \d{4}([ -])(?:\d{4}\9\d{4}\9\d{4} | \d{6}\9\d{4,5}) ) (?!\w)
   | (?P<phone> \+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,3}
       | (?<!\d[.-]) (?: (?:1[ .-]?)?\(\d{3}\)[ .-]? | (?:1[ .-])?\d{3}[ .-] ) \d{3}[ .-]?\d{4} (?![.-]\d)
-      | (?<!\d[.-]) 1?[2-9]\d\d[2-9]\d{6} (?![.-]\d) ) (?!\w)
+      | (?<!\d[.-]) 1?[2-9]\d\d[2-9]\d{6} (?![.-]\d)
+      | (?<!\d[ .-]) 0\d{2,4}[ -]\d{3,4}[ -]\d{3,4} (?![ .-]?\d) ) (?!\w)
   | (?<!-) (?P<ssn> \d{3}-\d\d-\d{4} ) (?![\w-])
-  | (?P<account> \d(?:[ -]?\d){12,18} ) (?!\w)
+  | (?i:ssn) \W{1,3} (?P<named_ssn> \d{3}[ ]?\d\d[ ]?\d{4} ) (?!\w)
   | (?P<secret> [0-9a-f]{32,} | [0-9A-F]{32,} ) (?!\w)
-    )""",
+  | (?P<marked_secret> (?:AKIA|ASIA)[A-Z0-9]{16} | gh[opsu]_[A-Za-z0-9]{36} | sk-[A-Za-z0-9_-]{20,} | xox[abp]-[A-Za-z0-9-]{10,} ) (?!\w)
+  | (?i:password|passwd|secret|token|api[_-]?key) ["']?[ ]?[=:][ ]?["']? (?P<named_secret> (?=[^\s"'&;,]*\d) [^\s"'&;,]{8,} )
+    ) | (?<=[A-Za-z]) (?P<joined_account> \d{14,19} ) (?!\w)""",
     re.VERBOSE | re.ASCII,
 )
 _HINT = re.compile("[0-9@]")
+# What a value is counted as, where its form has a name of its own.
+_COUNTED = {
+    "ip6": "ip", "dotted_date": "date", "iban": "account", "joined_account": "account", "named_ssn": "ssn",
+    "marked_secret": "secret", "named_secret": "secret",
+}
 # The country code that a phone number's digits begin with: one digit, two or three.
 _COUNTRY = re.compile(r"[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}", re.ASCII)
 # Ten digits that are a phone number without anything between them.
 _AREA_NUMBER = re.compile(r"[2-9]\d\d[2-9]\d{6}", re.ASCII)
-# Numbers that stand for themselves beside others: unbroken ones, and cards in their usual groups.
-_OWN_NUMBER = re.compile(
-    r"(?<!\w)(?=(\d{13,19}(?!\w)|\d{4}([ -])(?:\d{4}\2\d{4}\2\d{4}|\d{6}\2\d{4,5})(?!\w)))", re.ASCII
-)
-# An IBAN's country and check digits; the groups after them are one number.
-_IBAN_START = re.compile(r"(?<!\w)[A-Z]{2}\d\d[ -]$", re.ASCII)
+# First digits of payment cards; article numbers and times in milliseconds have others.
+_CARD_START = re.compile(r"[3-6]|2[2-7]", re.ASCII)
 
 
 class Permutation:
@@ -95,32 +105,42 @@ def _check_digit(digits: str) -> str:
     return str(-total % 10)
 
 
-def _is_card(value: str) -> bool:
-    digits = re.sub(r"\D", "", value)
-    return _check_digit(digits[:-1]) == digits[-1]
+def _is_card(digits: str) -> bool:
+    return _CARD_START.match(digits) is not None and _check_digit(digits[:-1]) == digits[-1]
 
 
-def _own_number(line: str, start: int, end: int) -> tuple[int, int] | None:
-    """Where the first number stands that begins from start to end and isn't
-    part of a longer one: an unbroken one, or a valid card in its usual groups."""
-    if _IBAN_START.search(line, max(0, start - 5), start):
+def _card(value: str, move: Callable[[int, int], int]) -> str | None:
+    digits = re.sub(r"\D", "", value)
+    if not _is_card(digits):
         return None
-    for found in _OWN_NUMBER.finditer(line, start, end + 24):  # no such number is longer
-        if found.start() >= end:
-            break
-        if not found[2] or _is_card(found[1]):
-            return found.span(1)
-    return None
+    while True:  # a card number takes the place of a card number
+        body = _permute_chars(digits[:-1], move)
+        digits = body + _check_digit(body)
+        if _is_card(digits):
+            left = iter(digits)
+            return re.sub(r"\d", lambda _: next(left), value)
 
 
-def _holds_card(value: str) -> bool:
-    return _own_number(value, 0, len(value)) not in (None, (0, len(value)))
+def _iban_check(country: str, account: str) -> str:
+    """The two digits that make an IBAN valid: letters count from 10 on, and the rest by 97 is 1."""
+    number = int("".join(str(int(c, 36)) for c in account + country + "00"))
+    return f"{98 - number % 97:02}"
+
+
+def _iban(value: str, move: Callable[[int, int], int]) -> str | None:
+    plain = value.replace(" ", "")
+    country, account = plain[:2], plain[4:]
+    if _iban_check(country, account) != plain[2:4]:
+        return None
+    account = _permute_chars(account, move, hexadecimal=False)
+    left = iter(country + _iban_check(country, account) + account)
+    return re.sub(r"\S", lambda _: next(left), value)
 
 
-def _permute_chars(value: str, move: Callable[[int, int], int], keep: int = 0) -> str:
+def _permute_chars(value: str, move: Callable[[int, int], int], keep: int = 0, hexadecimal: bool = True) -> str:
     """Exchanges the digits and letters after the first keep of them, each
     position within its own kind; everything else stays in place."""
-    hexadecimal = re.fullmatch(r"[0-9a-f]+|[0-9A-F]+", value) is not None and re.search("[a-fA-F]", value)
+    hexadecimal = hexadecimal and re.fullmatch(r"[0-9a-f]+|[0-9A-F]+", value) is not None and re.search("[a-fA-F]", value)
     kinds = ["0123456789abcdef", "0123456789ABCDEF"] if hexadecimal else ["0123456789"]
     kinds += ["abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"]
     if hexadecimal:
@@ -136,18 +156,26 @@ def _permute_chars(value: str, move: Callable[[int, int], int], keep: int = 0) -
     return "".join(out)
 
 
-def _is_date(value: str, form: str) -> bool:
+def _day(value: str, form: str) -> int | None:
+    """The number of the day that value names, or None."""
     try:
-        return FIRST_DAY <= dt.datetime.strptime(value, form).toordinal() <= LAST_DAY
+        return dt.datetime.strptime(value, form).toordinal()
     except ValueError:
-        return False
+        return None
 
 
 def _date(value: str, form: str, move: Callable[[int, int], int]) -> str | None:
-    if not _is_date(value, form):
+    day = _day(value, form)
+    if day is None:
         return None
-    day = dt.datetime.strptime(value, form).toordinal()
-    return dt.date.fromordinal(FIRST_DAY + move(day - FIRST_DAY, LAST_DAY - FIRST_DAY + 1)).strftime(form)
+    span = LAST_DAY - FIRST_DAY + 1
+    if FIRST_DAY <= day <= LAST_DAY:
+        day = FIRST_DAY + move(day - FIRST_DAY, span)
+    else:
+        other = move(day - 1 if day < FIRST_DAY else day - 1 - span, dt.date.max.toordinal() - span) + 1
+        day = other if other < FIRST_DAY else other + span
+    new = dt.date.fromordinal(day)
+    return new.strftime(form.replace("%Y", f"{new.year:04}"))
 
 
 def pseudonym(kind: str, value: str, move: Callable[[int, int], int]) -> str | None:
@@ -160,35 +188,40 @@ def pseudonym(kind: str, value: str, move: Callable[[int, int], int]) -> str | N
         if max(parts) > 255:
             return None
         return ".".join(map(str, move(int.from_bytes(bytes(parts)), 1 << 32).to_bytes(4)))
+    if kind == "ip6":
+        try:
+            return str(ipaddress.IPv6Address(move(int(ipaddress.IPv6Address(value)), 1 << 128)))
+        except ValueError:
+            return None
+    if kind == "dotted_date":
+        return _date(value, "%d.%m.%Y", move)
     if kind == "iso_date":
         return _date(value, "%Y-%m-%d", move)
     if kind == "date":
         new = _date(value, "%d/%m/%Y", move)
         if new is None:  # month first: exchanged only with dates that can't be read day first
             new = _date(value, "%m/%d/%Y", move)
-            while new and _is_date(new, "%d/%m/%Y"):
+            while new and _day(new, "%d/%m/%Y") is not None:
                 new = _date(new, "%m/%d/%Y", move)
         return new
     if kind == "phone":
         digits = re.sub(r"\D", "", value)
         country = _COUNTRY.match(digits).end() if value[0] == "+" or len(digits) == 11 else 0
+        if digits[0] == "0" and value[0] != "+":
+            country = 1
         plain, new = _AREA_NUMBER.fullmatch(digits[country:]) is not None, value
         while True:  # every form of a number gets the same digits, so all must be found without separators or none
             new = _permute_chars(new, move, keep=country)
             if (_AREA_NUMBER.fullmatch(re.sub(r"\D", "", new)[country:]) is not None) == plain:
                 return new
-    if kind == "account":
-        card, holds, new = _is_card(value), _holds_card(value), value
-        while True:  # a card number stays a valid one, any other an invalid one, and none gets a card inside
-            if card:
-                digits = _permute_chars(re.sub(r"\D", "", new)[:-1], move)
-                left = iter(digits + _check_digit(digits))
-                new = re.sub(r"\d", lambda _: next(left), new)
-            else:
-                new = _permute_chars(new, move)
-            if _is_card(new) == card and _holds_card(new) == holds:
-                return new
-    return _permute_chars(value, move)
+    if kind in ("account", "joined_account"):
+        return _card(value, move)
+    if kind == "iban":
+        return _iban(value, move)
+    # Keys of known services keep the mark that they begin with.
+    mark = re.match("AKIA|ASIA|gh._|sk-|xox.-", value)
+    start = mark.end() if mark and "secret" in kind else 0
+    return value[:start] + _permute_chars(value[start:], move)
 
 
 def pseudonymise_text(text: str, permutation: Permutation, back: bool = False) -> tuple[str, Counter]:
@@ -198,16 +231,14 @@ def pseudonymise_text(text: str, permutation: Permutation, back: bool = False) -
     def exchange(line: str, at: int, end: int) -> str:
         parts = []
         while found := _FOUND.search(line, at, end):
-            kind, (start, stop) = found.lastgroup, found.span()
-            parts.append(line[at:start])
-            if kind == "account" and (own := _own_number(line, start, stop)):
-                if own[0] > start:
-                    parts.append(exchange(line, start, own[0]))
-                start, stop = own
+            kind = found.lastgroup
+            start, stop = found.span(kind)
             new = pseudonym(kind, line[start:stop], lambda value, size: permutation(value, size, back))
             if new is not None:
-                counts[kind] += 1
-            parts.append(line[start:stop] if new is None else new)
+                counts[_COUNTED.get(kind, kind)] += 1
+            elif kind in ("account", "iban"):  # a card may begin at the next group
+                stop = re.compile(r"\w+").match(line, start).end()
+            parts += [line[at:start], line[start:stop] if new is None else new]
             at = stop
         return "".join([*parts, line[at:end]])
 
@@ -223,12 +254,16 @@ def pseudonymise(docs: DataFrame, key: str, counts: str | None = None) -> DataFr
     counts: name of an added column, a map from the kind of value to how many
     were replaced.  A null text stays null.
 
-    E-mail names, IPv4 addresses, phone numbers with a country or area code
-    (with spaces, dashes, dots, brackets or nothing between the parts), dates, social security numbers, account numbers of 13 to 19 digits and
-    hexadecimal keys of 32 or more characters are replaced.  Impossible dates
-    and addresses are no such values and stay; a number that passes the card
-    check gives one that does.  A short number beside an unbroken number or a
-    valid card, such as an expiry date, is no part of it and stays."""
+    These are replaced: e-mail names, IP addresses, dates, social security
+    numbers, phone numbers with a country or area code (with spaces, dashes,
+    dots, brackets or nothing between the parts), card numbers and IBANs, and
+    keys: hexadecimal ones of 32 or more characters, those that begin with the
+    mark of a known service, and what follows a name like password= .
+
+    Only valid values count.  Impossible dates and addresses stay, and so do
+    numbers that fail the check of a card or IBAN, such as article and order
+    numbers; a valid one gives a valid one.  IPv6 addresses come out in their
+    short form."""
     column = counts or free_name(docs, "found")
     shown = docs.withColumn(column, F.lit(None).cast(T.MapType(T.StringType(), T.LongType())))
 
@@ -250,9 +285,11 @@ def pseudonymise(docs: DataFrame, key: str, counts: str | None = None) -> DataFr
     return done if counts else done.drop(column)
 
 
-def private_data(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's text with pseudonyms, and what was replaced in it."""
+def private_data(spark: SparkSession, folder: str, key: str | None = None) -> DataFrame:
+    """Every document's text with pseudonyms, and what was replaced in it.
+
+    Without a key a new one is drawn, and nobody can turn the pseudonyms back."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
-    found = pseudonymise(docs, key="corpus", counts="found")
+    found = pseudonymise(docs, key=key or secrets.token_hex(32), counts="found")
     total = F.aggregate(F.map_values("found"), F.lit(0).cast("long"), lambda a, n: a + n)
     return found.select("doc_id", "text", total.alias("n_replaced"), "found")
