@@ -25,7 +25,7 @@ SEQUENCE_IDS = 2048
 END_ID = 0
 OPEN_SEQUENCES = 256
 #: Ids that one task packs again; it keeps all their sequences open.
-REPACKED_IDS = 1 << 24
+REPACKED_IDS = 1 << 20
 
 _PIECE = "doc_id {}, piece int, start bigint, ids binary, sequence bigint, offset bigint"
 
