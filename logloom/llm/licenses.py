@@ -1,28 +1,33 @@
-"""Find licence notices in document texts.
+"""Find licence notices and full licence texts in documents.
 
 Every text is cut into overlapping windows of six words, that is of two
 five-word shingles.  A window's MinHash signature has a few bands of one hash
 each, in pairs that order the hashes in opposite ways, so each shingle of a
-window is the least one in some band.  A text that holds most of a notice
-shares a whole window with it, or its only shingle, and so meets one of its
-bands.  What share of a retrieved notice's shingles stands around the window is
-then counted exactly."""
+window is the least one in some band.  Of each known wording, a number of
+windows picked by their hash are filed by their bands.  A text that holds most
+of the wording shares at least one of them whole, all but surely, and so meets its bands.
+What share of the wording's shingles stands in that place of the text is then
+counted exactly, once for each place."""
 
 from __future__ import annotations
 
 import random
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from logloom.llm.arrow import table
+from logloom.runtime import stored
 
 SHINGLE_WORDS = 5
 MIN_CONTAINMENT = 0.8
 BANDS = 6
-#: Notices that one scan may look for; they are part of its expressions.
-MAX_NOTICES = 1000
+#: Windows of a wording that are filed.  A text with 0.8 of a wording's shingles has at
+#: least 0.6 of its windows, so it misses all 32 with a chance of 0.4**32.
+FILED_WINDOWS = 32
+#: Bands are looked up without a shuffle up to this many, some 10,000 long wordings.
+BROADCAST_BANDS = 2_000_000
 
 #: Wordings by which texts state their licence, with SPDX identifiers.
 NOTICES = [
@@ -74,54 +79,65 @@ def _windows(shingles: Column) -> Column:
     )
 
 
+def _filed(known: DataFrame) -> DataFrame:
+    """The bands of each wording's filed windows: value, band, notice and j, the window's place."""
+    windows = known.select("notice", "own", F.explode(_windows(F.col("own"))).alias("j"))
+    picked = F.xxhash64(F.get("own", F.col("j")), F.get("own", F.col("j") + 1))
+    first = F.row_number().over(Window.partitionBy("notice").orderBy(picked, "j"))
+    filed = windows.withColumn("rank", first).where(F.col("rank") <= FILED_WINDOWS)
+    return filed.select("notice", "j", F.posexplode(F.array(*_bands(F.col("own"), F.col("j")))).alias("band", "value"))
+
+
 def find_notices(
-    docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, min_containment: float = MIN_CONTAINMENT
+    docs: DataFrame, notices: list[tuple[str, str]] | DataFrame = NOTICES, min_containment: float = MIN_CONTAINMENT
 ) -> DataFrame:
     """doc_id, license, containment and first_word for each row of docs
     (doc_id, text) and each licence that it states.
 
-    notices: (licence, wording) pairs of five words or more; case and
+    notices: (licence, wording) pairs or a table of license and wording, of
+    five words or more each, from one line to a full licence text; case and
     punctuation don't count.  containment is the share of the best wording's
     shingles that the text holds in one place, at least min_containment, and
-    first_word the place of the first window that led to the licence.  A text
-    without a notice, a null one among them, gives no row; repeated rows of
-    docs give their licences each."""
-    if len(notices) > MAX_NOTICES:
-        raise ValueError(f"more than {MAX_NOTICES} notices")
+    first_word the place of the first window that led to the licence.  Where
+    several wordings fit one place, the closest counts, and all licences with
+    equally close ones.  A text without a notice, a null one among them, gives
+    no row; repeated rows of docs give their licences each.  Rows are told apart
+    by their place, so docs must be a stored table."""
     spark = docs.sparkSession
-    known = spark.createDataFrame(notices, "license string, wording string").select(
-        "license", F.array_distinct(_shingles(F.col("wording"))).alias("wanted"), _shingles(F.col("wording")).alias("own")
-    )
-    # A wording's windows, a single shingle for the shortest.
-    banded = known.select("license", "wanted", "own", F.explode(_windows(F.col("own"))).alias("i"))
-    banded = banded.select("license", "wanted", F.posexplode(F.array(*_bands(F.col("own"), F.col("i")))).alias("band", "value"))
-    banded = banded.distinct()
-    rows = banded.select("band", "value", F.size("wanted").alias("n")).collect()
-    if len({r["band"] for r in rows}) < BANDS:
+    if not isinstance(notices, DataFrame):
+        notices = spark.createDataFrame(notices, "license string, wording string")
+    wordings = notices.select("license", _shingles(F.col("wording")).alias("own")).distinct()
+    known = stored(wordings.select(F.xxhash64("license", "own").alias("notice"), "*", F.array_distinct("own").alias("wanted")), "notices")
+    if not known.where(F.size("own") == 0).isEmpty():
         raise ValueError("a notice needs five words")
-    reach = max(r["n"] for r in rows)
-    values = [sorted({r["value"] for r in rows if r["band"] == k}) for k in range(BANDS)]
-
-    hashed = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", _shingles(F.col("text")).alias("own"))
-    met = lambda i: reduce(lambda a, b: a | b, [b.isin(v) for b, v in zip(_bands(F.col("own"), i), values)])
-    found = hashed.withColumn("at", F.filter(_windows(F.col("own")), met)).where(F.size("at") > 0)
-    places = F.transform("at", lambda i: F.struct(
-        i.alias("i"), F.array(*_bands(F.col("own"), i)).alias("bands"),
-        F.slice("own", F.greatest(i - reach + 2, F.lit(1)), F.lit(2 * reach + 1)).alias("around"),
-    ))
-    windows = found.select("row", "doc_id", F.inline(places))
-    retrieved = windows.select("row", "doc_id", "i", "around", F.posexplode("bands").alias("band", "value")).join(
-        F.broadcast(banded), ["band", "value"]
-    )
-    held = F.size(F.array_intersect("around", "wanted")) / F.size("wanted")
-    verified = retrieved.withColumn("held", held).where(F.col("held") >= min_containment)
+    filed = stored(_filed(known), "notice_bands")
+    lookup = F.broadcast(filed) if filed.count() <= BROADCAST_BANDS else filed
+
+    numbered = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
+    hashed = numbered.select("row", _shingles(F.col("text")).alias("own"))
+    bands = F.transform(_windows(F.col("own")), lambda i: F.struct(i.alias("i"), F.array(*_bands(F.col("own"), i)).alias("bands")))
+    windows = hashed.select("row", F.inline(bands)).select("row", "i", F.posexplode("bands").alias("band", "value"))
+    # The place in the text where the wording would begin, in steps of half its length.
+    half = F.greatest(F.floor(F.size("wanted") / 2), F.lit(1))
+    met = windows.join(lookup, ["value", "band"]).select("row", "i", "notice", (F.col("i") - F.col("j")).alias("start")).distinct()
+    met = stored(met.join(known.select("notice", half.alias("half")), "notice").withColumn("step", F.floor(F.col("start") / F.col("half"))), "notice_places")
+
+    places = met.select("row", "notice", "half", "step").distinct()
+    texts = numbered.join(met.select("row").distinct(), "row", "left_semi").select("row", "doc_id", _shingles(F.col("text")).alias("own"))
+    first = F.greatest((F.col("step") - 1) * F.col("half"), F.lit(0))
+    end = (F.col("step") + 2) * F.col("half") + F.size("known.own")
+    there = F.slice("texts.own", (first + 1).cast("int"), F.greatest(end - first, F.lit(0)).cast("int"))
+    held = F.size(F.array_intersect(there, "wanted")) / F.size("wanted")
+    verified = places.join(texts.alias("texts"), "row").join(known.alias("known"), "notice").select(
+        "row", "doc_id", "notice", "license", "step", held.alias("held")
+    ).where(F.col("held") >= min_containment)
+
     # Wordings that differ in a word or two are both retrieved; the closest one is meant.
-    closest = verified.groupBy("row", "i").agg(F.max(F.struct("held", "license", "doc_id")).alias("best"))
-    best = closest.groupBy("row", "best.license").agg(
-        F.first("best.doc_id").alias("doc_id"), F.max("best.held").alias("containment"),
-        F.min("i").cast("long").alias("first_word"),
-    )
-    return best.select("doc_id", "license", "containment", "first_word")
+    led = met.select("row", "i", "notice", "step").join(verified, ["row", "notice", "step"])
+    led = led.withColumn("closest", F.max("held").over(Window.partitionBy("row", "i"))).where("held = closest")
+    return led.groupBy("row", "license").agg(
+        F.first("doc_id").alias("doc_id"), F.max("held").alias("containment"), F.min("i").cast("long").alias("first_word")
+    ).select("doc_id", "license", "containment", "first_word")
 
 
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
