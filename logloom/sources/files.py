@@ -9,6 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def _path_pattern(path: str) -> str:
+    """A regular expression for the folders that a path or glob names."""
+    pattern = re.escape(re.sub("^[a-z0-9]+:/*", "/", path).rstrip("/"))
+    pattern = re.sub(r"\\{(.*?)\\}", lambda m: f"(?:{m[1].replace(',', '|')})", pattern)
+    return pattern.replace(r"\*", "[^/]*").replace(r"\?", "[^/]")
+
+
 def log_scan(spark: SparkSession, paths, folder_key: str | None = None) -> DataFrame:
     """Read delivered log files (plain or gzip, picked by extension) below
     one or more folders, files or globs, one row per text line.
@@ -26,8 +33,9 @@ def log_scan(spark: SparkSession, paths, folder_key: str | None = None) -> DataF
     # The reader itself drops a mark that opens a file.
     out = raw.select(path.alias("path"), F.col("value").alias("line"))
     if folder_key:
-        roots = [re.escape(re.sub("^[a-z]+:/*", "/", p).rstrip("/")) for p in paths]
-        below = F.regexp_extract("path", f"(?:{'|'.join(roots)})/([^/]+)/", 1)
+        # The reader gives paths with percent signs; a plus in them is just a plus.
+        decoded = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
+        below = F.regexp_extract(decoded, f"(?:{'|'.join(map(_path_pattern, paths))})/([^/]+)/", 1)
         out = out.select("*", below.alias(folder_key))
     return out
 
