@@ -1,7 +1,9 @@
 """SimHash fingerprints and groups of documents whose fingerprints nearly agree.
 
-Two fingerprints that differ in at most r bits agree on at least one of r + 1
-bands, so only fingerprints with an equal band are compared.  A task holds
+Cut into r + 3 blocks, two fingerprints that differ in at most r bits agree on
+three blocks or more.  Each choice of three blocks makes a band, and only
+fingerprints with an equal band are compared.  With r = 2 a band has 38 bits
+or more, so bands stay small for billions of documents.  A task holds
 the fingerprints of its bands as vertical bit planes: one word of a plane is
 one bit of 64 fingerprints.  Each fingerprint meets the one `lag` places on by
 combining a plane with itself moved by `lag`, bitwise counters add up the
@@ -25,6 +27,7 @@ from logloom.runtime import free_name, stored
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
+AGREEING_BLOCKS = 3
 #: Larger bands are not compared pair by pair; see _by_flips.
 BAND_MEMBERS = 2048
 SEED = 42
@@ -174,6 +177,23 @@ def _by_flips(prints: DataFrame, max_bits: int) -> DataFrame:
     return met.join(least, "value").where("print > least").select(F.col("print").alias("a"), F.col("least").alias("b")).distinct()
 
 
+def _blocks(max_bits: int) -> list[tuple[int, int]]:
+    """First bit and width of each block, in 64 bits."""
+    count = max_bits + AGREEING_BLOCKS
+    edges = [64 * k // count for k in range(count + 1)]
+    return [(low, high - low) for low, high in zip(edges, edges[1:])]
+
+
+def _band(number: int, blocks: tuple[tuple[int, int], ...]) -> F.Column:
+    """The bits of some blocks in a row, under the band's number, which keeps
+    equal bits of different blocks apart."""
+    band = F.lit(number).cast("long")
+    for low, width in blocks:
+        bits = F.shiftrightunsigned("print", low).bitwiseAND(F.lit((1 << width) - 1))
+        band = F.shiftleft(band, width).bitwiseOR(bits)
+    return band
+
+
 def near_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS, band_members: int = BAND_MEMBERS) -> DataFrame:
     """Links (a, b) whose connected components are those of all pairs of
     distinct fingerprints at most max_bits (an even number) apart.
@@ -182,14 +202,7 @@ def near_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS, band_members:
     band_members fingerprints go through _by_flips instead."""
     if max_bits % 2 or not 2 <= max_bits <= 4:
         raise ValueError("max_bits must be 2 or 4")
-    edges = [64 * k // (max_bits + 1) for k in range(max_bits + 2)]
-    # The band's number in the top bits keeps equal values of different bands apart.
-    parts = [
-        F.shiftleft(F.lit(k).cast("long"), 60).bitwiseOR(
-            F.shiftrightunsigned("print", 64 - high).bitwiseAND(F.lit((1 << (high - low)) - 1))
-        )
-        for k, (low, high) in enumerate(zip(edges, edges[1:]))
-    ]
+    parts = [_band(k, blocks) for k, blocks in enumerate(combinations(_blocks(max_bits), AGREEING_BLOCKS))]
     banded = prints.select("print", F.explode(F.array(parts)).alias("band"))
     sizes = banded.groupBy("band").count()
     large = sizes.where(F.col("count") > band_members).select("band")

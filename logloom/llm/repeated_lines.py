@@ -8,7 +8,10 @@ and the first place in an interval is the copy that stays.
 
 A run counts once it has enough words.  As every line has a word or more, no
 run needs more lines than that, which bounds the number of doublings however
-long the texts are.  Only lines that occur twice or more take part."""
+long the texts are.  Only lines that occur twice or more take part.
+
+Some lines and runs are very common.  Wherever rows meet what is known of
+their run, the most frequent runs are dealt to many tasks."""
 
 from __future__ import annotations
 
@@ -24,6 +27,9 @@ from logloom.llm.arrow import table
 from logloom.runtime import free_name, stored
 
 MIN_WORDS = 50
+#: The most frequent runs, which are dealt to PARTS tasks each.
+FREQUENT = 1000
+PARTS = 64
 
 
 def _run_lengths(words: list[int], min_words: int) -> list[list[int]]:
@@ -54,21 +60,38 @@ def _lines(docs: DataFrame, min_words: int) -> DataFrame:
                 lines = [(line, n) for line in (text.as_py() or "").split("\n") if (n := len(line.encode().split()))]
                 places += [k] * len(lines)
                 line_no += range(len(lines))
-                numbers += [xxhash.xxh3_64_intdigest(line) - (1 << 63) for line, _ in lines]
+                numbers += [xxhash.xxh3_128_digest(line) for line, _ in lines]
                 lengths += _run_lengths([n for _, n in lines], min_words)
             doc = batch.column("doc").take(pa.array(places, pa.int64()))
             yield pa.RecordBatch.from_arrays(
-                [doc, pa.array(line_no, pa.int64()), pa.array(numbers, pa.int64()), pa.array(lengths, pa.list_(pa.int64()))],
+                [doc, pa.array(line_no, pa.int64()), pa.array(numbers, pa.binary()), pa.array(lengths, pa.list_(pa.int64()))],
                 ["doc", "line", "number", "lengths"],
             )
 
-    return docs.select("doc", "text").mapInArrow(cut, "doc bigint, line bigint, number bigint, lengths array<bigint>")
+    return docs.select("doc", "text").mapInArrow(cut, "doc bigint, line bigint, number binary, lengths array<bigint>")
+
+
+def _met(rows: DataFrame, runs: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """rows (doc, line and others) joined with runs, a stored table with one row
+    for each combination of keys and its number of copies.
+
+    At most FREQUENT rows are broadcast.  Each of them stands in PARTS parts of
+    the join, and the rows that need it are spread over these, as are rows
+    without a key."""
+    most = runs.where(F.col("copies") > PARTS).orderBy(F.desc("copies"), *keys).limit(FREQUENT)
+    most = F.broadcast(most.select(*keys, F.lit(PARTS).alias("parts")))
+    keyless = F.array_contains(F.array(*[F.col(k).isNull() for k in keys]), True)
+    parts = F.when(keyless, PARTS).otherwise(F.coalesce("parts", F.lit(1)))
+    dealt = rows.join(most, keys, "left").withColumn("part", F.pmod(F.xxhash64("doc", "line"), parts)).drop("parts")
+    spread = F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("parts", F.lit(1)).cast("long") - 1))
+    copied = runs.join(most, keys, "left").withColumn("part", spread).drop("parts", "copies")
+    return dealt.join(copied, [*keys, "part"], how).drop("part")
 
 
 def _ranked(runs: DataFrame, keys: list[str]) -> DataFrame:
-    """keys and the rank of each combination that occurs twice or more, in
+    """keys, copies and the rank of each combination that occurs twice or more, in
     their order; combinations that occur once can't repeat and are left out."""
-    often = runs.groupBy(*keys).count().where("count > 1").select(*keys)
+    often = runs.groupBy(*keys).agg(F.count("*").alias("copies")).where("copies > 1")
     ordered = often.repartitionByRange(*keys).sortWithinPartitions(*keys)
     # Numbers grow with the partition and the place in it, so they keep the order.
     return stored(ordered.withColumn("rank", F.monotonically_increasing_id()), "ranks")
@@ -78,7 +101,7 @@ def _suffixes(lines: DataFrame) -> DataFrame:
     """The repeated lines with ranks: element k is the rank, in suffix order,
     of the run of 2**k lines that begins there, null if it occurs once."""
     first = _ranked(lines, ["number"])
-    found = lines.join(first, "number").select("doc", "line", "lengths", F.array("rank").alias("ranks"))
+    found = _met(lines, first, ["number"]).select("doc", "line", "lengths", F.array("rank").alias("ranks"))
     found = stored(found, "suffixes")
     longest = found.agg(F.max(F.array_max("lengths"))).first()[0] or 0
     size = 1
@@ -87,7 +110,7 @@ def _suffixes(lines: DataFrame) -> DataFrame:
         last = F.element_at("ranks", -1)
         pairs = found.withColumns({"left": last, "right": F.max(last).over(ahead)})
         doubled = _ranked(pairs.where("left is not null and right is not null"), ["left", "right"])
-        found = pairs.join(doubled, ["left", "right"], "left")
+        found = _met(pairs, doubled, ["left", "right"], "left")
         found = stored(found.select("doc", "line", "lengths", F.concat("ranks", F.array("rank")).alias("ranks")), "suffixes")
         size *= 2
     return found
@@ -111,7 +134,7 @@ def later_copies(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     named = named.select("doc", "line", "n", "left", F.get("end_ranks", level).alias("right")).where("right is not null")
     named = stored(named, "runs")
     first = named.groupBy("n", "left", "right").agg(F.min(F.struct("doc", "line")).alias("first"), F.count("*").alias("copies"))
-    again = named.join(first.where("copies > 1"), ["n", "left", "right"])
+    again = _met(named, stored(first.where("copies > 1"), "first_copies"), ["n", "left", "right"])
     return again.where("struct(doc, line) > first").select("doc", "line", "n")
 
 
