@@ -4,12 +4,13 @@ inputs with results written out by hand.  All log lines are made up."""
 from __future__ import annotations
 
 import gzip
+import os
 
 import pytest
 
 from logloom.operators.components import connected_components
 from logloom.operators import useragent as U
-from logloom.plans import fields, job, traffic
+from logloom.plans import fields, job, models, traffic
 from logloom.sources import files
 from logloom.sources.tables import LogTables
 
@@ -87,3 +88,8 @@ def test_language_is_trimmed_of_all_white_space(spark, lookups):
     rows = spark.createDataFrame([(1, i, line(query=f"WT.ul={v}")) for i, v in enumerate(["en", "EN\t", "\ten"])], "delivery_id long, line_no long, line string")
     got = traffic.language_share(spark, LogTables.of(spark, access_lines=rows, **lookups)).collect()
     assert [(r["language"], r["requests"]) for r in got] == [("en", 3)]
+
+
+def test_visitor_segments_learn_from_stored_behaviour(spark, data_root):
+    segments = models.visitor_segments(spark, os.path.join(data_root, "sf0.001"))
+    assert not [f for f in segments.inputFiles() if "access_lines" in f]
