@@ -39,23 +39,22 @@ def load(lines: DataFrame, folder: str) -> None:
     spark = lines.sparkSession
     load_id = uuid.uuid4().hex
     chunk = F.floor(F.col("line_no") / LINES_PER_TASK)
-    # Rows of a delivery stay together, so a task writes few dates.
-    once = (
-        lines.where(~is_comment(F.col("line")))
-        .select("file_name", "delivery_id", "line_no", "line", chunk.alias("chunk"))
-        .repartition("delivery_id", "chunk")
-        .dropDuplicates(["delivery_id", "chunk", "line_no"])
-        .withColumn("f", split_fields(F.col("line")))
-        .withColumn("load_id", F.lit(load_id))
-    )
-    good = F.size("f") == len(LOG_FIELDS)
-    parsed = once.where(good).select(
-        "file_name", "delivery_id", "line_no", *[F.get("f", F.lit(i)).alias(n) for i, n in enumerate(LOG_FIELDS)], "load_id"
+    data = lines.where(~is_comment(F.col("line"))).select("file_name", "delivery_id", "line_no", "line", chunk.alias("chunk"))
+    good = F.size(split_fields(F.col("line"))) == len(LOG_FIELDS)
+
+    def once(rows: DataFrame) -> DataFrame:
+        # Rows of a delivery stay together, so a task writes few dates.
+        return rows.repartition("delivery_id", "chunk").dropDuplicates(["delivery_id", "chunk", "line_no"])
+
+    # Copies are equal, so each table moves only its own lines.
+    parsed = once(data.where(good)).withColumn("f", split_fields(F.col("line"))).select(
+        "file_name", "delivery_id", "line_no", *[F.get("f", F.lit(i)).alias(n) for i, n in enumerate(LOG_FIELDS)],
+        F.lit(load_id).alias("load_id"),
     )
     parsed.select(flexible_date(F.col("date")).alias("request_date"), "*").write.mode("append").partitionBy(
         "request_date"
     ).parquet(f"{folder}/requests")
-    once.where(~good).select(*QUARANTINE, "load_id").write.mode("append").parquet(f"{folder}/quarantine")
+    once(data.where(~good)).select(*QUARANTINE, F.lit(load_id).alias("load_id")).write.mode("append").parquet(f"{folder}/quarantine")
     number = _last_load(spark, folder) + 1
     lines.groupBy("file_name", "delivery_id").agg(F.max("received_at").alias("received_at")).select(
         "*", F.lit(number).cast("long").alias("load_no"), F.lit(load_id).alias("load_id")
@@ -76,7 +75,8 @@ def _current(spark: SparkSession, folder: str, name: str, columns: list[str]) ->
     ).select("file_name", "l.delivery_id", "l.load_id")
     schema = ", ".join(f"{c} {TYPES.get(c, 'string')}" for c in [*columns, "load_id"])
     rows = spark.read.schema(schema).parquet(f"{folder}/{name}")
-    return rows.join(last, ["file_name", "delivery_id", "load_id"], "left_semi").select(*columns)
+    # One row a file, so the requests stay where they are.
+    return rows.join(F.broadcast(last), ["file_name", "delivery_id", "load_id"], "left_semi").select(*columns)
 
 
 def current_requests(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,7 +96,7 @@ def load_deliveries(spark: SparkSession, source, folder: str | None = None) -> D
     folder = folder or scratch_path(spark, "request_table")
     arrived = lines.groupBy("delivery_id").agg(F.max("received_at").alias("at"))
     last_day = arrived.agg(F.max("at") - F.expr("INTERVAL 1 DAY")).first()[0]
-    late = arrived.where(F.col("at") > F.lit(last_day))
+    late = F.broadcast(arrived.where(F.col("at") > F.lit(last_day)))
     load(lines.join(late, "delivery_id", "left_anti"), folder)
     load(lines.join(late, "delivery_id", "left_semi"), folder)
     return current_requests(spark, folder)

@@ -161,3 +161,16 @@ def test_loading_again_or_one_by_one_changes_nothing(spark):
     loading.load(table(sum(deliveries, [])), at_once)
     assert state(single) == state(at_once)
     assert [r["cIp"] for r in loading.current_requests(spark, single).collect()] == ["new"]
+
+
+def test_stored_requests_are_not_moved_to_find_the_last_deliveries(spark, folder):
+    path = scratch_path(spark, "loaded")
+    loading.load(LogTables.read(spark, folder).access_lines, path)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # As for tables too large to be sent to every task.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = loading.current_requests(spark, path)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
