@@ -93,3 +93,21 @@ def test_language_is_trimmed_of_all_white_space(spark, lookups):
 def test_visitor_segments_learn_from_stored_behaviour(spark, data_root):
     segments = models.visitor_segments(spark, os.path.join(data_root, "sf0.001"))
     assert not [f for f in segments.inputFiles() if "access_lines" in f]
+
+
+def test_address_behaviour_keeps_sums_once_for_each_address(spark, lookups):
+    """The requests are made up for the test."""
+    pages = ["a", "b", "a", ""]
+    rows = spark.createDataFrame([(1, i, line(query=f"current_page={p}&WT.vtid=v{i % 2}")) for i, p in enumerate(pages)], "delivery_id long, line_no long, line string")
+    shown = "spark.sql.debug.maxToStringFields"
+    usual = spark.conf.get(shown)
+    spark.conf.set(shown, "1000")
+    try:
+        behaviour = models.address_behaviour(spark, LogTables.of(spark, access_lines=rows, **lookups))
+        plan = behaviour._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.set(shown, usual)
+    by_value = [node for node in plan.splitlines() if "Aggregate [" in node and "gid" in node]
+    assert by_value and not [node for node in by_value if "approx_count_distinct" in node or "stddev_pop" in node]
+    (got,) = behaviour.collect()
+    assert (got["new_page_share"], got["visitor_share"], got["sites"], got["active_hours"], got["mean_gap"]) == (0.5, 0.5, 1.0, 1.0, 0.0)
