@@ -11,7 +11,8 @@ def ipv4_number(ip: Column) -> Column:
     """a*2^24 + b*2^16 + c*2^8 + d for four dot-joined groups of 1 to 3
     decimal digits each at most 255; NULL for anything else (IPv6, '-',
     signs, spaces, five groups ...)."""
-    octets = [F.regexp_extract(ip, _IPV4, i).try_cast("long") for i in range(1, 5)]
+    # Only read when the whole address has the form, so cutting at the dots will do.
+    octets = [F.substring_index(F.substring_index(ip, ".", i), ".", -1).try_cast("long") for i in range(1, 5)]
     ok = ip.rlike(_IPV4)
     for o in octets:
         ok = ok & (o <= 255)

@@ -85,11 +85,11 @@ def enrich_requests(
         )
         req = checked.where(F.col("error").isNull()).drop("error", "raw_line")
         bad = bad.unionByName(rejected)
-    req = Q.query_columns(req, dotted_names=True)
+    # The query values come last, so that the lookups carry short rows.
     req = iprange.geo_enrich(req, t.geo_ranges)
     req = iprange.network_enrich(req, t.network_ranges)
     req = U.ua_all(req, rules)
-    return JobOutput(req, bad)
+    return JobOutput(Q.query_columns(req, dotted_names=True), bad)
 
 
 def good_rows(spark: SparkSession, source, legacy_longitude: bool = False, **kw) -> DataFrame:

@@ -204,3 +204,14 @@ def test_plans_avoid_nested_loops_and_python(spark, data_root):
     assert "NestedLoopJoin" not in plan
     assert "BroadcastHashJoin" in plan
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_lookups_carry_no_query_values(spark, data_root):
+    plan = job.good_rows(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    # Plans are printed from the last step to the first.
+    assert plan.index("_clean_query") < plan.index("Join LeftOuter")
+
+
+def test_address_number_takes_one_pattern_match(spark):
+    plan = spark.createDataFrame([("1.2.3.4",)], "ip string").select(ipv4_number(F.col("ip")))
+    assert "regexp_extract" not in plan._jdf.queryExecution().optimizedPlan().toString()
