@@ -215,3 +215,14 @@ def test_lookups_carry_no_query_values(spark, data_root):
 def test_address_number_takes_one_pattern_match(spark):
     plan = spark.createDataFrame([("1.2.3.4",)], "ip string").select(ipv4_number(F.col("ip")))
     assert "regexp_extract" not in plan._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_many_query_keys_are_read_in_one_pass(spark):
+    long_key = "k" * 60_000
+    queries = {
+        "a=1&b=2&a=": ("", "2"), 'a=x"y\\z&b==&c': ('x"y\\z', ""), "a=\x01\t&&=&b=é": ("\x01\t", "é"),
+        f"{long_key}=1&a=ok&b=2": ("ok", "2"), "-": ("", ""), "": ("", ""), 'b=1","a":"2': ("", '1","a":"2'),
+    }
+    df = Q.query_columns(spark.createDataFrame([(q,) for q in queries], "csUriQuery string"), keys=["a", "b"])
+    assert {r["csUriQuery"]: (r["a"], r["b"]) for r in df.collect()} == queries
+    assert "substring_index" not in df._jdf.queryExecution().optimizedPlan().toString()
