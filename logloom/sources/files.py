@@ -40,13 +40,18 @@ def log_scan(spark: SparkSession, paths, folder_key: str | None = None) -> DataF
     return out
 
 
-def csv_sink(df: DataFrame, path: str) -> None:
+def csv_sink(df: DataFrame, path: str, compression: str = "gzip") -> None:
     """Write rows as headerless comma-separated text to a new folder.
 
+    The files are gzip ones, which Spark and most other readers of text open
+    as they are; compression="none" writes plain files.
+
     Fails, leaving it untouched, when the folder exists.  Values are
     trimmed, an empty value is written as nothing, and a value holding ','
     or '"' is quoted with inner quotes escaped by a backslash."""
-    df.write.mode("errorifexists").option("header", "false").option("emptyValue", "").csv(path)
+    # The fastest level already takes most of the size off log text.
+    options = {"header": "false", "emptyValue": "", "compression": compression, "zlib.compress.level": "BEST_SPEED"}
+    df.write.mode("errorifexists").options(**options).csv(path)
 
 
 def bad_rows_sink(bad: DataFrame, path: str | None, message_col: str = "error") -> None:

@@ -226,3 +226,15 @@ def test_many_query_keys_are_read_in_one_pass(spark):
     df = Q.query_columns(spark.createDataFrame([(q,) for q in queries], "csUriQuery string"), keys=["a", "b"])
     assert {r["csUriQuery"]: (r["a"], r["b"]) for r in df.collect()} == queries
     assert "substring_index" not in df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_good_rows_are_written_compressed(spark, tmp_path):
+    from logloom.sources.files import csv_sink, read_lines
+
+    df = spark.range(5000).selectExpr("concat('page ', id % 7) as a", "'x,y' as b", "'' as c").coalesce(1)
+    csv_sink(df, str(tmp_path / "packed"))
+    csv_sink(df, str(tmp_path / "plain"), compression="none")
+    packed, plain = (sum(f.stat().st_size for f in (tmp_path / d).glob("part-*")) for d in ("packed", "plain"))
+    assert packed * 4 < plain
+    lines = [sorted(r["line"] for r in read_lines(spark, str(tmp_path / d)).collect()) for d in ("packed", "plain")]
+    assert lines[0] == lines[1] and lines[0][0] == 'page 0,"x,y",'
