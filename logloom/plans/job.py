@@ -105,10 +105,14 @@ def transform_logs(
     legacy_longitude: bool = False,
     strict_ip: bool = False,
     strict_ua: bool = False,
+    compression: str = "gzip",
 ) -> JobOutput:
     """Run the job: write the good rows as CSV to output_path, then the
     reject messages as text to bad_output_path when one is given.
 
+    compression is that of the CSV files, "none" for plain ones; the few
+    reject messages are always plain.
+
     Both folders are checked before anything is written, so a run never
     leaves one output without the other."""
     out = enrich_requests(spark, source, strict_ip=strict_ip, strict_ua=strict_ua)
@@ -118,7 +122,7 @@ def transform_logs(
         jp = fs.Path(p)
         if jp.getFileSystem(conf).exists(jp):
             raise FileExistsError(p)
-    files.csv_sink(wide_table(out.good, legacy_longitude), output_path)
+    files.csv_sink(wide_table(out.good, legacy_longitude), output_path, compression)
     files.bad_rows_sink(out.bad, bad_output_path)
     return out
 
