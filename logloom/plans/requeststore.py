@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.address import ipv4_number
-from ..functions.query import valid_tokens
+from ..functions.query import query_json, valid_tokens
 from ..functions.times import flexible_request_time, utc_day
 from ..runtime import scratch_path
 from ..sources.tables import as_tables
@@ -37,7 +37,9 @@ def parameters(query: Column) -> Column:
         return F.map_from_entries(F.transform(pairs, lambda p: F.struct(p["own"]["key"], p["own"]["value"])))
 
     # The list of one makes Spark sort the tokens once.
-    return F.to_variant_object(F.transform(F.array(F.array_sort(tokens)), last_of_each)[0])
+    sorted_out = F.to_variant_object(F.transform(F.array(F.array_sort(tokens)), last_of_each)[0])
+    # Only a query that repeats a key, or that JSON can't hold as it is, needs the sorting.
+    return F.coalesce(F.try_parse_json(query_json(query)), sorted_out)
 
 
 def parameter(params: Column, key: str) -> Column:

@@ -79,3 +79,11 @@ def test_erasure(spark, data_root, ending):
     again = scratch_path(spark, "again")
     erasure.erase_visitors(spark, LogTables.of(spark, access_lines=kept), listed, again)
     assert spark.read.parquet(again).count() == len(left)
+
+
+def test_parameters_without_repeats_are_not_sorted(spark):
+    queries = ["a=1&b=2", "a=1&b=2&a=3", 'a=x"y\\z&b', "-", "a=\t&=5"]
+    df = spark.createDataFrame([(q,) for q in queries], "q string").select("q", requeststore.parameters(F.col("q")).alias("p"))
+    found = {r["q"]: dict(r["m"]) for r in df.select("q", F.col("p").cast("map<string,string>").alias("m")).collect()}
+    assert found == dict(zip(queries, [{"a": "1", "b": "2"}, {"a": "3", "b": "2"}, {"a": 'x"y\\z'}, {}, {"a": "\t", "": "5"}]))
+    assert "parse_json" in df._jdf.queryExecution().analyzed().toString()
