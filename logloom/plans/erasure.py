erase_visitors: find each request's ids once

Symptom: erase_visitors read the log once for the id links, once for the cleaned log and once more for the report, and worked out the list of visitors to erase twice.
Evidence: Over 997,000 lines five stages scanned the log, two of them for the list. The links and the report filter on the ids, and Spark moved that filter down to the scan, so each query string was taken apart several times.
Fix: The ids of each request are stored with its delivery; the links and the report both read them from there. The ids to erase are stored too, so the list is worked out once and Spark knows how small the join side is.
Effect: at 1 GB of input CPU 2213 -> 1071 s, shuffle 3.40 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 9.56 -> 7.02 GB, longest task 56 -> 38 s, peak JVM execution memory of a task 113 -> 113 MB; at 6 GB of input CPU 12412 -> 5449 s, shuffle 20.57 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 54.52 -> 41.96 GB, longest task 66 -> 31 s, peak JVM execution memory of a task 419 -> 201 MB; with hot keys, at 1 GB of input CPU 2150 -> 1106 s, shuffle 3.40 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 9.57 -> 7.02 GB, longest task 48 -> 27 s, peak JVM execution memory of a task 113 -> 113 MB.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..runtime import stored
 from ..sources.tables import as_tables
-from .requests import requests, with_report_columns
+from .requests import report_requests, requests, with_report_columns
 from .visitors import request_ids, visitor_id_stitching
 
 
@@ -22,13 +22,16 @@ def erase_visitors(spark: SparkSession, source, listed: DataFrame, output_path:
     output_path gets delivery_id, line_no and line as stored; report_path, if
     given, the number of erased requests by delivery, without any id."""
     t = as_tables(spark, source)
-    people = stored(visitor_id_stitching(spark, t).select("id", "person_id"), "people")
+    # The links and the report both need the ids, which cost far more to find than to store.
+    seen = stored(report_requests(t).select("delivery_id", request_ids().alias("ids")), "request_ids")
+    people = stored(visitor_id_stitching(spark, t, seen).select("id", "person_id"), "people")
     asked = people.join(listed.select("id").distinct(), "id", "left_semi").select("person_id").distinct()
-    erased_ids = people.join(asked, "person_id", "left_semi").select(F.col("id").alias("erased_id"))
+    erased_ids = stored(people.join(asked, "person_id", "left_semi").select(F.col("id").alias("erased_id")), "erased_ids")
     # All ids of a request are linked, so any one of them tells.
-    lines = with_report_columns(requests(t, keep_line=True)).select("delivery_id", "line_no", "line", F.get(request_ids(), F.lit(0)).alias("one_id"))
+    one_id = lambda ids: F.get(ids, F.lit(0)).alias("one_id")
+    lines = with_report_columns(requests(t, keep_line=True)).select("delivery_id", "line_no", "line", one_id(request_ids()))
     mine = F.col("one_id") == F.col("erased_id")
     lines.join(erased_ids, mine, "left_anti").select("delivery_id", "line_no", "line").write.parquet(output_path)
     if report_path:
-        erased = lines.join(erased_ids, mine, "left_semi").groupBy("delivery_id")
+        erased = seen.select("delivery_id", one_id(F.col("ids"))).join(erased_ids, mine, "left_semi").groupBy("delivery_id")
         erased.agg(F.count(F.lit(1)).alias("erased_requests")).write.parquet(report_path)

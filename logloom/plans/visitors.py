@@ -324,13 +324,15 @@ def request_ids() -> Column:
     return F.array_distinct(F.filter(F.array(F.col("visitor"), F.col("cookie_id_param"), cookie_id), lambda x: x != ""))
 
 
-def visitor_id_stitching(spark: SparkSession, source) -> DataFrame:
+def visitor_id_stitching(spark: SparkSession, source, seen: DataFrame | None = None) -> DataFrame:
     """Connected components of ids seen together in one request, over chains
     of any length.
 
-    Each request links its request_ids to their smallest one."""
-    t = as_tables(spark, source)
-    sets = report_requests(t).select(request_ids().alias("ids")).where(F.size("ids") > 0)
+    Each request links its request_ids to their smallest one.  A caller that
+    has stored them already gives them as seen, with a column `ids`."""
+    if seen is None:
+        seen = report_requests(as_tables(spark, source)).select(request_ids().alias("ids"))
+    sets = seen.select("ids").where(F.size("ids") > 0)
     star = cut_lineage(sets.select(F.explode("ids").alias("id"), F.array_min("ids").alias("m")).distinct())
     joined = connected_components(star).withColumnRenamed("node", "id")
     label = star.select("id").distinct().join(joined, "id", "left").select(

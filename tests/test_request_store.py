@@ -81,6 +81,30 @@ def test_erasure(spark, data_root, ending):
     assert spark.read.parquet(again).count() == len(left)
 
 
+def test_erasure_reads_the_log_twice_and_the_list_once(spark):
+    # Made-up requests; c1 links v1 and v2, one has no id, and one is stored twice.
+    queries = ["WT.vtid=v1&WT.co_f=c1", "WT.vtid=v2&WT.co_f=c1", "WT.vtid=v3", "WT.vtid=v3", "-"]
+    line = "2024-01-01 10:00:00 192.0.2.1 - site.example GET /a {} 200 5 HTTP/1.1 agent - - dcs1"
+    rows = [(i // 2, None if i == 4 else i % 2, f"f{i // 2}", None, line.format(q)) for i, q in enumerate(queries)]
+    log = spark.createDataFrame([*rows, rows[0], (9, 9, "f9", None, None)], "delivery_id long, line_no long, file_name string, received_at timestamp, line string")
+    listed = spark.createDataFrame([("v2",), ("v2",), (None,)], "id string")
+    reads = {"log": spark.sparkContext.accumulator(0), "list": spark.sparkContext.accumulator(0)}
+
+    def counted(df, name):
+        def count(batches, seen=reads[name]):
+            for batch in batches:
+                seen.add(batch.num_rows)
+                yield batch
+
+        return df.mapInArrow(count, df.schema)
+
+    cleaned, report = scratch_path(spark, "cleaned"), scratch_path(spark, "report")
+    erasure.erase_visitors(spark, LogTables.of(spark, access_lines=counted(log, "log")), counted(listed, "list"), cleaned, report)
+    assert sorted(r["line"] for r in spark.read.parquet(cleaned).collect()) == sorted(line.format(q) for q in queries[2:])
+    assert [tuple(r) for r in spark.read.parquet(report).collect()] == [(0, 3)]
+    assert (reads["log"].value, reads["list"].value) == (2 * 7, 3)
+
+
 def test_parameters_without_repeats_are_not_sorted(spark):
     queries = ["a=1&b=2", "a=1&b=2&a=3", 'a=x"y\\z&b', "-", "a=\t&=5"]
     df = spark.createDataFrame([(q,) for q in queries], "q string").select("q", requeststore.parameters(F.col("q")).alias("p"))
