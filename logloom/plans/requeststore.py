request_store: give each task one group of rows to sort

Symptom: request_store spilled to disk while it sorted rows for writing.
Evidence: Rows were dealt by a hash of their group, so several whole groups met in one task, and groups were only split from 5 million rows on. Each row also carried its query twice, as text and as parameters, through the shuffle and the sort.
Fix: Each task now gets one group, or a piece of a large one of about 250,000 rows at most, by the group sizes in the sample that already sets the layout. Parameters are added after the sort. Files hold up to 250,000 rows instead of 5 million.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1510 -> 1649 s, shuffle 5.90 -> 2.77 GB, spill 0.28 -> 0.00 GB, read 3.71 -> 3.71 GB, longest task 51 -> 24 s, peak JVM execution memory of a task 889 -> 277 MB; at 6 GB of input CPU 7786 -> 7002 s, shuffle 35.40 -> 16.88 GB, spill 20.54 -> 0.00 GB, read 22.95 -> 22.85 GB, longest task 131 -> 28 s, peak JVM execution memory of a task 1208 -> 789 MB; with hot keys, at 1 GB of input CPU 1779 -> 1431 s, shuffle 5.90 -> 2.77 GB, spill 0.00 -> 0.00 GB, read 3.71 -> 3.71 GB, longest task 68 -> 20 s, peak JVM execution memory of a task 990 -> 277 MB.

@@ -8,6 +8,9 @@ variant: every key, tracked or not, reads without parsing the text again."""
 from __future__ import annotations
 
 import json
+from collections import Counter
+from itertools import accumulate
+from math import prod
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +27,8 @@ GROUPS = (10, 4, 4)
 LAYOUT = ["dcsId", "day", "ip_number"]
 # Rows that the limits between groups are learnt from; they decide the layout, never the content.
 SAMPLE_ROWS = 20_000
-ROWS_PER_FILE = 5_000_000
+# One task sorts the rows of one file, so they must fit its memory: these take some 300 MB.
+ROWS_PER_FILE = 250_000
 
 
 def parameters(query: Column) -> Column:
@@ -66,8 +70,11 @@ def _constant(value: list, kind: str) -> Column:
     return F.from_json(F.lit(json.dumps(value, default=str)), kind)
 
 
-def with_cell(df: DataFrame) -> DataFrame:
-    """Add the number of each row's group of site, day and address as cell."""
+def dealt_by_cell(df: DataFrame, rows: int) -> DataFrame:
+    """Add the number of each row's group of site, day and address as cell, and
+    deal the rows so that each task gets one group, or a piece of a large one.
+
+    rows: about how many rows df has."""
     by_hash = F.xxhash64("delivery_id", "line_no", "dcsId")
     sample = [tuple(r) for r in df.orderBy(by_hash).select(*LAYOUT).limit(SAMPLE_ROWS).collect()]
     sites = _limits([r[0] for r in sample], GROUPS[0])
@@ -81,8 +88,18 @@ def with_cell(df: DataFrame) -> DataFrame:
     day = _group(F.col("day"), F.get(_constant(days, "array<array<date>>"), F.col("_site")))
     address = _group(F.col("ip_number"), F.get(F.get(_constant(addresses, "array<array<array<bigint>>>"), F.col("_site")), F.col("_day")))
     grouped = df.withColumn("_site", site).withColumn("_day", day).withColumn("_address", address)
-    cell = (F.col("_site") * GROUPS[1] + F.col("_day")) * GROUPS[2] + F.col("_address")
-    return grouped.withColumn("cell", cell).drop("_site", "_day", "_address")
+    number = lambda s, d, a: (s * GROUPS[1] + d) * GROUPS[2] + a
+    celled = grouped.withColumn("cell", number(F.col("_site"), F.col("_day"), F.col("_address"))).drop("_site", "_day", "_address")
+
+    def sample_cell(row: tuple) -> int:
+        s = reached(row[0], sites)
+        d = reached(row[1], days[s])
+        return number(s, d, reached(row[2], addresses[s][d]))
+
+    sampled = Counter(map(sample_cell, sample))
+    pieces = [1 + sampled[c] * rows // (len(sample) * ROWS_PER_FILE or 1) for c in range(prod(GROUPS))]
+    first, own = (F.get(_constant(v, "array<int>"), F.col("cell")) for v in ([0, *accumulate(pieces)], pieces))
+    return celled.repartitionById(sum(pieces), (first + F.pmod(F.xxhash64("delivery_id", "line_no"), own)).cast("int"))
 
 
 def store_requests(spark: SparkSession, source, folder: str) -> None:
@@ -90,13 +107,11 @@ def store_requests(spark: SparkSession, source, folder: str) -> None:
     request_time (UTC), its day, ip_number and parameters."""
     t = as_tables(spark, source)
     time = flexible_request_time(F.col("date"), F.col("time"))
-    timed = requests(t).withColumns({"request_time": time, "ip_number": ipv4_number(F.col("cIp")), "parameters": parameters(F.col("csUriQuery"))})
-    rows = with_cell(timed.withColumn("day", utc_day(F.col("request_time"))))
-    cells = GROUPS[0] * GROUPS[1] * GROUPS[2]
-    parts = 1 + t.access_lines.count() // (cells * ROWS_PER_FILE)
-    # A large cell is dealt to several tasks, so no task gets a common site whole.
-    deal = F.pmod(F.xxhash64("delivery_id", "line_no"), F.lit(parts))
-    rows.repartition("cell", deal).write.option("maxRecordsPerFile", ROWS_PER_FILE).partitionBy("cell").parquet(folder)
+    timed = requests(t).withColumns({"request_time": time, "ip_number": ipv4_number(F.col("cIp"))})
+    dealt = dealt_by_cell(timed.withColumn("day", utc_day(F.col("request_time"))), t.access_lines.count())
+    # The writer needs the rows in order of cell.  Parameters repeat the query, so they are added after the sort.
+    rows = dealt.sortWithinPartitions("cell").select(*timed.columns, parameters(F.col("csUriQuery")).alias("parameters"), "day", "cell")
+    rows.write.option("maxRecordsPerFile", ROWS_PER_FILE).partitionBy("cell").parquet(folder)
 
 
 def stored_requests(spark: SparkSession, folder: str) -> DataFrame:

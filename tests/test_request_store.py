@@ -39,6 +39,28 @@ def test_filters_skip_most_files(spark, data_root):
         assert sum(held) / len(held) < files / 3, column
 
 
+def test_no_task_stores_more_than_a_piece_of_one_group(spark, monkeypatch):
+    # Made-up requests: most come from one address to one site, some lack a date or a line number, and some are stored twice.
+    monkeypatch.setattr(requeststore, "ROWS_PER_FILE", 200)
+    line = "{} 10:00:00 192.0.2.{} - site.example GET /a k={}&k=last{} 200 5 HTTP/1.1 agent - - dcs{}"
+    rows = [(i, line.format("-" if i % 50 == 0 else f"2024-01-0{i % 9 + 1}", 0, i, i, 5)) for i in range(900)]
+    rows += [(None if i % 9 == 0 else i, line.format(f"2024-01-0{i % 9 + 1}", i % 200, i, i, i % 10)) for i in range(900, 1800)]
+    rows += rows[:40]
+    log = spark.createDataFrame([(1, i, "f", None, text) for i, text in rows], "delivery_id long, line_no long, file_name string, received_at timestamp, line string")
+    folder = scratch_path(spark, "requests")
+    requeststore.store_requests(spark, LogTables.of(spark, access_lines=log), folder)
+    stored = requeststore.stored_requests(spark, folder)
+    last = requeststore.parameter(F.col("parameters"), "k")
+    assert sorted(r[0] for r in stored.select(last).collect()) == sorted(text.split("&k=")[1].split()[0] for _, text in rows)
+    task = F.regexp_extract("_metadata.file_name", "^part-([0-9]+)", 1)
+    tasks = stored.groupBy(task).agg(F.count_distinct("cell").alias("cells"), F.count("*").alias("rows")).collect()
+    assert {r["cells"] for r in tasks} == {1}
+    assert max(r["rows"] for r in tasks) < 2 * 200
+    nothing = scratch_path(spark, "nothing")
+    requeststore.store_requests(spark, LogTables.of(spark, access_lines=log.limit(0)), nothing)
+    assert spark.read.schema(stored.schema).parquet(nothing).count() == 0
+
+
 def test_audiences_of_any_days(spark):
     # Made-up visitors: sites a and b share 6,000 of 20,000 on day 1; c comes only on day 2.
     site = lambda name, first, last, day: spark.range(first, last).select(F.lit(name).alias("site"), F.lit(day).alias("day"), F.col("id").cast("string").alias("visitor"))
