request_store: shuffle and sort raw lines, not their fields

Symptom: request_store still shuffled and sorted more bytes than it needs, and its disk use was too high for large logs.
Evidence: Each row went through the shuffle and the sort as 15 separate text fields, which take more room than the line they come from.
Fix: Rows are dealt and sorted as raw lines and split into their fields afterwards, just before they are written.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1510 -> 1649 s, shuffle 5.90 -> 2.77 GB, spill 0.28 -> 0.00 GB, read 3.71 -> 3.71 GB, longest task 51 -> 24 s, peak JVM execution memory of a task 889 -> 277 MB; at 6 GB of input CPU 7786 -> 7002 s, shuffle 35.40 -> 16.88 GB, spill 20.54 -> 0.00 GB, read 22.95 -> 22.85 GB, longest task 131 -> 28 s, peak JVM execution memory of a task 1208 -> 789 MB; with hot keys, at 1 GB of input CPU 1779 -> 1431 s, shuffle 5.90 -> 2.77 GB, spill 0.00 -> 0.00 GB, read 3.71 -> 3.71 GB, longest task 68 -> 20 s, peak JVM execution memory of a task 990 -> 277 MB.

@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 from ..functions.address import ipv4_number
 from ..functions.query import query_json, valid_tokens
 from ..functions.times import flexible_request_time, utc_day
+from ..operators.parse import parse_log_lines
 from ..runtime import scratch_path
+from ..schema import LOG_FIELDS
 from ..sources.tables import as_tables
 from .requests import requests
 
@@ -27,7 +29,7 @@ GROUPS = (10, 4, 4)
 LAYOUT = ["dcsId", "day", "ip_number"]
 # Rows that the limits between groups are learnt from; they decide the layout, never the content.
 SAMPLE_ROWS = 20_000
-# One task sorts the rows of one file, so they must fit its memory: these take some 300 MB.
+# One task sorts the rows of one file, so they must fit its memory: these take some 250 MB.
 ROWS_PER_FILE = 250_000
 
 
@@ -107,10 +109,14 @@ def store_requests(spark: SparkSession, source, folder: str) -> None:
     request_time (UTC), its day, ip_number and parameters."""
     t = as_tables(spark, source)
     time = flexible_request_time(F.col("date"), F.col("time"))
-    timed = requests(t).withColumns({"request_time": time, "ip_number": ipv4_number(F.col("cIp"))})
+    timed = requests(t, keep_line=True).withColumns({"request_time": time, "ip_number": ipv4_number(F.col("cIp"))})
     dealt = dealt_by_cell(timed.withColumn("day", utc_day(F.col("request_time"))), t.access_lines.count())
-    # The writer needs the rows in order of cell.  Parameters repeat the query, so they are added after the sort.
-    rows = dealt.sortWithinPartitions("cell").select(*timed.columns, parameters(F.col("csUriQuery")).alias("parameters"), "day", "cell")
+    # The writer needs the rows in order of cell.  They are sorted as raw lines, the smallest form,
+    # and get their fields and parameters afterwards.
+    ordered = dealt.drop(*LOG_FIELDS).sortWithinPartitions("cell")
+    rows = parse_log_lines(ordered).select(
+        "delivery_id", "line_no", *LOG_FIELDS, "request_time", "ip_number", parameters(F.col("csUriQuery")).alias("parameters"), "day", "cell"
+    )
     rows.write.option("maxRecordsPerFile", ROWS_PER_FILE).partitionBy("cell").parquet(folder)
 
 

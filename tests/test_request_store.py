@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from logloom.plans import audience, erasure, requeststore, visitors
 from logloom.plans.requests import report_requests
 from logloom.runtime import scratch_path
+from logloom.schema import LOG_FIELDS
 from logloom.sources.tables import LogTables
 
 
@@ -50,6 +51,8 @@ def test_no_task_stores_more_than_a_piece_of_one_group(spark, monkeypatch):
     folder = scratch_path(spark, "requests")
     requeststore.store_requests(spark, LogTables.of(spark, access_lines=log), folder)
     stored = requeststore.stored_requests(spark, folder)
+    fields = stored.select(F.concat_ws(" ", *LOG_FIELDS)).collect()
+    assert sorted(r[0] for r in fields) == sorted(text for _, text in rows)
     last = requeststore.parameter(F.col("parameters"), "k")
     assert sorted(r[0] for r in stored.select(last).collect()) == sorted(text.split("&k=")[1].split()[0] for _, text in rows)
     task = F.regexp_extract("_metadata.file_name", "^part-([0-9]+)", 1)
